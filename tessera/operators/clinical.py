@@ -173,3 +173,60 @@ def leakage_features(vocab: list[tuple[str, str]]) -> list[str]:
     out = [indicator_name(c, v) for c, v in vocab if c in LEAKAGE_COLUMNS]
     out += [store_name(c) for c in NUMERIC_COLUMNS if c in LEAKAGE_COLUMNS]
     return out
+
+
+# --- reference SQL of the clinical profiles -----------------------------------------------
+
+def _sql_list(values: list[str]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _missing_sql(col: str) -> str:
+    from tessera.functions.missing import CSV_NULL_TOKENS
+    return f"({col} IS NULL OR {col} IN ({_sql_list(CSV_NULL_TOKENS)}))"
+
+
+def _cells_sql(columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, {CLINICAL_COLUMNS.index(c)} AS col_pos, {c} AS level "
+        f"FROM clinical" for c in columns)
+
+
+CLINICAL_MISSING_PROFILE_SQL = f"""
+WITH cells AS ({_cells_sql(CLINICAL_COLUMNS)})
+SELECT column_name, CAST(col_pos AS INTEGER) AS position, count(*) AS n_rows,
+       count(*) FILTER (WHERE {_missing_sql('level')}) AS n_missing,
+       count(*) FILTER (WHERE level = '{NOT_COLLECTED}') AS n_not_collected,
+       count(DISTINCT level) FILTER (WHERE NOT {_missing_sql('level')}
+                                     AND level <> '{NOT_COLLECTED}') AS n_distinct
+FROM cells GROUP BY column_name, col_pos
+"""
+
+ONE_HOT_VOCABULARY_SQL = f"""
+WITH cells AS ({_cells_sql(categorical_columns())}),
+kept AS (SELECT c.* FROM cells c WHERE NOT {_missing_sql('level')}),
+rows_used AS (SELECT column_name, col_pos, level, count(*) AS n_rows FROM kept
+              WHERE column_name IS NOT NULL GROUP BY column_name, col_pos, level),
+named AS (SELECT *, replace(column_name, '_', '') || '_' ||
+                 regexp_replace(level, '[ \\-%/<>()=,:]', '', 'g') AS raw FROM rows_used)
+SELECT column_name, level,
+       CAST(row_number() OVER (ORDER BY col_pos, level) - 1 AS INTEGER) AS position,
+       lower(CASE WHEN length(raw) >= 64 THEN left(raw, 60) ELSE raw END) AS feature_name,
+       n_rows
+FROM named
+"""
+# The vocabulary is fitted on the cohort only: rows of the other site are removed first.
+ONE_HOT_VOCABULARY_SQL = ONE_HOT_VOCABULARY_SQL.replace(
+    "FROM clinical", f"FROM clinical WHERE NOT contains(case_id, '{OTHER_SITE_MARK}')")
+
+CLINICAL_REJECTS_SQL = f"""
+SELECT case_id, reason, count(*) AS n FROM (
+  SELECT case_id,
+         CASE WHEN contains(case_id, '{OTHER_SITE_MARK}') THEN 'other_site'
+              WHEN weight_lbs IS NOT DISTINCT FROM '{NOT_COLLECTED}'
+                OR pack_years IS NOT DISTINCT FROM '{NOT_COLLECTED}' THEN 'not_collected'
+         END AS reason
+  FROM clinical) r
+WHERE reason IS NOT NULL
+GROUP BY case_id, reason
+"""
