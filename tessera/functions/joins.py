@@ -1,19 +1,34 @@
-"""Join helpers that keep broadcasts behind a measured size."""
+"""Join helpers that keep broadcasts behind a measured size, and lineage cuts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+
 # Rows a side may hold and still be broadcast; beyond it the join shuffles.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a reliable checkpoint in the shared folder and continue from it.
+
+    Used for small, much-reused intermediate tables (the header-derived study
+    choice): later plans read the checkpoint instead of repeating, or
+    nesting, the plan that produced it, and a lost executor does not force
+    recomputation from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the side; otherwise leave the choice to Spark.
 
-    The count runs on a side that is derived from headers or aggregates, so
-    it is cheap next to the pixel or voxel side it is joined to.
+    The side is materialised before it is counted, so the join reuses the
+    measured rows instead of recomputing the plan that produced them.
     """
+    df = materialize(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.joins import broadcast_if_small
+from tessera.functions.joins import broadcast_if_small, materialize
 
 STUDY = ["subject", "study_uid"]
 MIN_SLICES = 10   # fewest slices and mask frames a usable study has
@@ -173,16 +173,16 @@ def empty_mask_check(chosen: DataFrame, seg_frames: DataFrame) -> DataFrame:
 def accepted_slices(headers: DataFrame, seg_frames: DataFrame) -> DataFrame:
     """Header rows of every paired slice of accepted subjects (no pixels yet), with spacing."""
     gates = validity_gates(headers)
-    chosen = chosen_studies(gates)
+    chosen = materialize(chosen_studies(gates))
     accepted = empty_mask_check(chosen, seg_frames).where(~F.col("rejected")) \
         .select(*STUDY, "depth")
     ordered = ordered_slices(matched_slices(headers).join(accepted, STUDY)) \
         .where(F.col("k") < F.col("depth"))
     spacing = study_spacing(ordered).select(*STUDY, F.col("dr").alias("sdr"),
                                             F.col("dc").alias("sdc"), "dz")
-    return ordered.join(spacing, STUDY).select(
+    return materialize(ordered.join(spacing, STUDY).select(
         *STUDY, "k", "sop_uid", "path", "z", "seg_path", "rows", "cols",
-        F.col("sdr").alias("dr"), F.col("sdc").alias("dc"), "dz", "depth")
+        F.col("sdr").alias("dr"), F.col("sdc").alias("dc"), "dz", "depth"))
 
 
 def assemble_volumes(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame) -> DataFrame:
