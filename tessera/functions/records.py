@@ -17,7 +17,7 @@ def latest_records(df: DataFrame, key: str, order: list[str] | None = None) -> D
     in one task, unlike a ``row_number`` window.  With the store order the
     deletion marker wins a full tie because ``true > false``.
     """
-    order = order or STORE_ORDER
+    order = STORE_ORDER if order is None else order
     rest = [c for c in df.columns if c != key and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest]).alias("_latest")
     return (df.groupBy(key).agg(F.max(packed).alias("_latest"))
