@@ -103,3 +103,54 @@ def imaging_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     headers = t.table("dicom_headers")
     checked = S.empty_mask_check(S.chosen_studies(S.validity_gates(headers)), t.table("seg_frames"))
     return S.subject_outcomes(t.table("roster"), headers, checked)
+
+
+IMAGING_TABLE = "imaging-features"
+
+
+def imaging_feature_ingest(spark: SparkSession, tables_dir: str, subject: str | None = None,
+                           store_root: str | None = None, volumes_path: str | None = None,
+                           event_time: float | None = None) -> DataFrame:
+    """Choose studies, assemble volumes, compute features and append them; report outcomes.
+
+    Runs for one named subject or the whole roster.  Subjects that already
+    have a live record in the imaging feature table are skipped, so a rerun
+    after a stop only does what is left.  Subject-level problems become
+    statuses (no_input, no_valid_study, empty_mask) and never stop the
+    others.  Returns one row per roster subject.
+    """
+    import time
+
+    from tessera.functions.records import live_records
+    from tessera.plans.radiomics import RoiInputs, wide_features
+    from tessera.session import new_work_path
+    from tessera.sources.feature_store import FeatureTable
+
+    t = TableFolder(spark, tables_dir)
+    root = store_root or new_work_path(spark, "feature-store")
+    table = FeatureTable(spark, root, IMAGING_TABLE)
+    names = [subject] if subject is not None else None
+    skip = None
+    if table.definition() is not None:
+        skip = live_records(table.history(), "subject").select("subject")
+    headers = t.table("dicom_headers")
+    roster = t.table("roster")
+    if names is not None:
+        headers, roster = headers.where(F.col("subject").isin(names)), roster.where(F.col("subject").isin(names))
+    checked = S.empty_mask_check(S.chosen_studies(S.validity_gates(headers)), t.table("seg_frames"))
+    outcomes = S.subject_outcomes(roster, headers, checked)
+    if skip is not None:
+        outcomes = outcomes.join(skip, "subject", "left_anti")
+    outcomes = outcomes.persist()
+
+    x = RoiInputs(spark, tables_dir, persist=True, subjects=names, skip=skip)
+    vol_path = volumes_path or new_work_path(spark, "volumes")
+    write_volumes(S.assemble_volumes(x.slices, t.table("ct_pixels"), t.table("seg_frames")), vol_path)
+    ok = outcomes.where(F.col("status") == "ok").select("subject")
+    wide = wide_features(x, volume_prefix=vol_path).join(ok, "subject", "left_semi")
+    stamp = float(time.time()) if event_time is None else float(event_time)
+    batch = wide.select("subject", F.lit(stamp).alias("eventtime"),
+                        *[c for c in wide.columns if c != "subject"])
+    table.create_if_absent(batch, "subject", "eventtime")
+    table.append(batch)
+    return outcomes.select("subject", "status", "study_uid", "depth", "roi_voxels")

@@ -22,12 +22,19 @@ SHAPE_SURFACE_FEATURES = ["MeshVolume", "SurfaceArea", "SurfaceVolumeRatio", "Sp
 class RoiInputs:
     """The accepted slices, per-slice ROI index lists and the ROI voxel table of one run."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, persist: bool = False):
+    def __init__(self, spark: SparkSession, tables_dir: str, persist: bool = False,
+                 subjects: list[str] | None = None, skip: DataFrame | None = None):
         t = TableFolder(spark, tables_dir)
         self.spark = spark
-        headers, frames = t.table("dicom_headers"), t.table("seg_frames")
+        headers, frames, pixels = t.table("dicom_headers"), t.table("seg_frames"), t.table("ct_pixels")
+        if subjects is not None:
+            # a plain IN filter, pushed into the three scans
+            headers, frames, pixels = (d.where(F.col("subject").isin(subjects))
+                                       for d in (headers, frames, pixels))
+        if skip is not None:
+            headers = headers.join(skip, "subject", "left_anti")
         self.slices = S.accepted_slices(headers, frames)
-        self.rs = R.roi_slices(self.slices, t.table("ct_pixels"), frames)
+        self.rs = R.roi_slices(self.slices, pixels, frames)
         if persist:
             self.rs = self.rs.persist()
         self.voxels = R.roi_voxels(self.rs)
