@@ -16,7 +16,7 @@ from tessera.operators.dataset import KEY, LABEL, build_dataset
 from tessera.operators.modelling import metrics as M
 from tessera.operators.modelling import pca as PC
 from tessera.operators.modelling.manifest import build_manifest, feature_names
-from tessera.operators.modelling.model import Artefacts, gbt, with_features
+from tessera.operators.modelling.model import Artefacts, fit_trees, with_features
 from tessera.operators.modelling.scaling import SCALER_SCHEMA, fit_scaler, scaler_stats, \
     standardised_array
 from tessera.operators.modelling.split import stratified_split as split_rows
@@ -74,6 +74,8 @@ class Fit:
     k: int
     projection: list
     manifest: list
+    pca: object
+    signs: list
 
 
 def fit_projection(spark: SparkSession, tables_dir: str, seed: int = 0) -> Fit:
@@ -87,11 +89,12 @@ def fit_projection(spark: SparkSession, tables_dir: str, seed: int = 0) -> Fit:
     scaler = spark.createDataFrame(rows, SCALER_SCHEMA).collect()
     x = standardised_array(scaler)
     train_std = train.select(x.alias("x"))
-    comps, variance, k = PC.fit_pca(train_std, len(features),
-                                    PC.standardised_trace(n_train, n_varying))
+    comps, variance, k, model = PC.fit_pca(train_std, len(features),
+                                           PC.standardised_trace(n_train, n_varying))
     projection = PC.projection_table(spark, comps, features, k).collect()
     manifest = build_manifest(spark, ds).collect()
-    return Fit(ds, split, features, scaler, comps, variance, k, projection, manifest)
+    return Fit(ds, split, features, scaler, comps, variance, k, projection, manifest, model,
+               PC.orientation(model, comps, k))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
@@ -117,8 +120,9 @@ def pca_variance_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _scores(f: Fit) -> DataFrame:
     x = standardised_array(f.scaler)
-    return f.dataset.join(f.split.select(KEY, "split"), KEY, "left") \
-        .select(KEY, "split", F.col(LABEL).alias("label"), PC.scores_array(x, f.projection).alias("scores"))
+    rows = f.dataset.join(f.split.select(KEY, "split"), KEY, "left") \
+        .withColumn("label", F.col(LABEL))
+    return PC.project(rows, x, f.pca, f.signs, [KEY, "split", "label"])
 
 
 def pca_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,10 +184,10 @@ def train_model(spark: SparkSession, tables_dir: str, folder: str | None = None,
     folder = folder or new_work_path(spark, "survival-model")
     f = fit_projection(spark, tables_dir, seed)
     scores = _scores(f).persist()
-    train = with_features(scores.where("split = 'train'")).withColumn("label", F.col("label").cast("double"))
-    model = gbt(seed).fit(train)
+    n_train = f.split.where("split = 'train'").count()
+    model = fit_trees(scores.where("split = 'train'"), n_train, seed)
     art = Artefacts(f.manifest, f.scaler, f.projection,
-                    PC.variance_table(spark, f.variance, f.k).collect(), model)
+                    PC.variance_table(spark, f.variance, f.k).collect(), f.signs, f.pca, model)
     art.save(spark, folder)
     f.split.write.mode("overwrite").parquet(f"{folder}/split")
     test = f.dataset.join(f.split.where("split = 'test'").select(KEY, "label"), KEY)

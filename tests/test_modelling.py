@@ -42,7 +42,7 @@ def test_pca_matches_numpy(spark):
     x = rng.normal(size=(40, 5)) @ rng.normal(size=(5, 5))
     x = (x - x.mean(0)) / x.std(0)
     df = spark.createDataFrame([(list(map(float, r)),) for r in x], "x array<double>")
-    comps, variance, k = PC.fit_pca(df, 5, PC.standardised_trace(40, 5))
+    comps, variance, k, _ = PC.fit_pca(df, 5, PC.standardised_trace(40, 5))
     w, v = np.linalg.eigh(np.cov(x.T))
     order = np.argsort(w)[::-1]
     assert np.allclose(variance, w[order], atol=1e-8)
