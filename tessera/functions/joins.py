@@ -20,15 +20,23 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputation from the raw tables.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint evaluates its input a second time unless it is cached.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       cut_lineage: bool = True) -> DataFrame:
     """Hint a broadcast only after counting the side; otherwise leave the choice to Spark.
 
     The side is materialised before it is counted, so the join reuses the
-    measured rows instead of recomputing the plan that produced them.
+    measured rows instead of recomputing the plan that produced them; pass
+    ``cut_lineage=False`` for a side that is already a cheap projection of a
+    materialised table.
     """
-    df = materialize(df)
+    if cut_lineage:
+        df = materialize(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -23,7 +23,7 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
     """
     frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask") \
         .dropDuplicates(["seg_path", "k"])
-    keys = broadcast_if_small(slices.select("subject", "seg_path", "k"))
+    keys = broadcast_if_small(slices.select("subject", "seg_path", "k"), cut_lineage=False)
     sparse = frames.join(keys, ["seg_path", "k"]).select(
         "subject", "k",
         F.filter(F.transform("mask", lambda x, i: F.when(x == label, i)),

@@ -7,10 +7,14 @@ all tasks instead of sitting in one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import ship_package, shared_dir
+
+_log = logging.getLogger(__name__)
 
 # The 13 forward 3-D offsets (dk, dr, dc): components in -1, 0, 1, first nonzero positive.
 DIRECTIONS = [(dk, dr, dc) for dk in (-1, 0, 1) for dr in (-1, 0, 1) for dc in (-1, 0, 1)
@@ -102,27 +106,70 @@ def _pack(k, r, c):
     return (k.cast("long") * (1 << (2 * _BITS)) + r.cast("long") * (1 << _BITS) + c.cast("long"))
 
 
-def size_zones(spark: SparkSession, voxels: DataFrame, pairs: DataFrame,
-               checkpoint_every: int = 1, max_rounds: int = 10_000) -> DataFrame:
-    """Zones of 26-connected equal-level voxels, counted per subject, level and size.
+_SLICE_OUT = "subject string, k int, r int, c int, level int, comp long"
 
-    Connected components by min-label propagation with pointer jumping over
-    the equal-level neighbour edges.  Labels only decrease, so a round in
-    which propagation lowers no label is the fixpoint.  Each round is cut
-    from its lineage with a reliable checkpoint in the shared folder, so a
-    lost executor costs one round, not the whole job.  Voxels with no
-    equal-level neighbour are zones of one.  No size cap.
+
+def _label_slice(pdf):
+    """8-connected equal-level components of one slice, by vectorised min-label propagation.
+
+    A group is one slice of one subject, so its size is bounded by the image's
+    rows x cols whatever the region's size.  Labels are voxel indices; each
+    sweep takes the minimum over the eight in-plane neighbours of equal
+    level, then jumps every label to its label's label.
     """
-    shared_dir(spark)
-    same = pairs.where(F.col("la") == F.col("lb")).select(
-        "subject", F.col("la").alias("level"), _pack(F.col("k"), F.col("r"), F.col("c")).alias("a"),
-        _pack(F.col("bk"), F.col("br"), F.col("bc")).alias("b"))
-    edges = same.select("subject", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        same.select("subject", F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = same.select("subject", "level", F.col("a").alias("id")).unionByName(
-        same.select("subject", "level", F.col("b").alias("id"))) \
-        .groupBy("subject", "id").agg(F.first("level").alias("level")) \
-        .withColumn("label", F.col("id")).checkpoint()
+    import numpy as np
+    import pandas as pd
+    r = pdf["r"].to_numpy()
+    c = pdf["c"].to_numpy()
+    lev = pdf["level"].to_numpy()
+    n = len(r)
+    r0, c0 = r.min(), c.min()
+    h, w = r.max() - r0 + 3, c.max() - c0 + 3
+    rr, cc = r - r0 + 1, c - c0 + 1
+    grid_lev = np.zeros((h, w), dtype=np.int64)
+    grid_lev[rr, cc] = lev
+    big = np.iinfo(np.int64).max
+    lab = np.arange(n, dtype=np.int64)
+    shifts = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if (a, b) != (0, 0)]
+    while True:
+        grid = np.full((h, w), big, dtype=np.int64)
+        grid[rr, cc] = lab
+        best = lab.copy()
+        for a, b in shifts:
+            nb_lab = grid[rr + a, cc + b]
+            same = grid_lev[rr + a, cc + b] == lev
+            best = np.where(same & (nb_lab < best), nb_lab, best)
+        while True:
+            jumped = best[best]
+            if np.array_equal(jumped, best):
+                break
+            best = jumped
+        if np.array_equal(best, lab):
+            break
+        lab = best
+    k = int(pdf["k"].iloc[0])
+    rep = lab
+    comp = (k << (2 * _BITS)) + (r[rep].astype(np.int64) << _BITS) + c[rep].astype(np.int64)
+    return pd.DataFrame({"subject": pdf["subject"].to_numpy(), "k": pdf["k"].to_numpy(),
+                         "r": r, "c": c, "level": lev, "comp": comp})
+
+
+def slice_components(voxels: DataFrame) -> DataFrame:
+    """Each ROI voxel with the id of its equal-level component inside its own slice."""
+    ship_package(voxels.sparkSession)
+    return voxels.select("subject", "k", "r", "c", "level") \
+        .groupBy("subject", "k").applyInPandas(_label_slice, _SLICE_OUT)
+
+
+def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """``(subject, id, label)``: the least id of each node's connected component.
+
+    Min-label propagation with pointer jumping over undirected ``(subject,
+    src, dst)`` edges.  Labels only decrease, so a round that lowers none is
+    the fixpoint.  Every round is cut from its lineage with a reliable
+    checkpoint in the shared folder.
+    """
+    labels = nodes.select("subject", "id").distinct().withColumn("label", F.col("id")).checkpoint()
     rounds = 0
     while True:
         rounds += 1
@@ -132,21 +179,41 @@ def size_zones(spark: SparkSession, voxels: DataFrame, pairs: DataFrame,
         step = labels.select("subject", "id", "label", F.col("label").alias("old")) \
             .unionByName(cand).groupBy("subject", "id") \
             .agg(F.min("label").alias("label"), F.min("old").alias("old"))
-        step = step.join(labels.select("subject", "id", "level"), ["subject", "id"])
         parent = step.select("subject", F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, ["subject", "label"]) \
-            .select("subject", "id", "level", F.least("label", "grand").alias("label"),
-                    (F.col("label") < F.col("old")).alias("changed"))
-        jumped = jumped.checkpoint() if rounds % checkpoint_every == 0 else jumped.persist()
+        jumped = step.join(parent, ["subject", "label"]).select(
+            "subject", "id", F.least("label", "grand").alias("label"),
+            (F.col("label") < F.col("old")).alias("changed")).checkpoint()
         changed = jumped.where("changed").limit(1).count()
+        _log.info("zone labelling round %d, labels still changing: %s", rounds, bool(changed))
         labels = jumped.drop("changed")
         if changed == 0 or rounds >= max_rounds:
-            break
-    joined = labels.groupBy("subject", "level", "label").agg(F.count(F.lit(1)).alias("size"))
-    in_edges = labels.select("subject", F.col("id").alias("pid"))
-    single = voxels.select("subject", "level", _pack(F.col("k"), F.col("r"), F.col("c")).alias("pid")) \
-        .join(in_edges, ["subject", "pid"], "left_anti") \
-        .select("subject", "level", F.lit(1).cast("long").alias("size"))
-    zones = joined.select("subject", "level", "size").unionByName(single)
+            return labels
+
+
+def size_zones(spark: SparkSession, voxels: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Zones of 26-connected equal-level voxels, counted per subject, level and size.
+
+    Two stages: components inside each slice (bounded groups, numpy), then
+    the slice components are joined across neighbouring slices through the
+    equal-level neighbour pairs with ``dk = 1`` and merged by distributed
+    label propagation over that much smaller graph.  No size cap.
+    """
+    shared_dir(spark)
+    sc = slice_components(voxels).checkpoint()
+    sizes = sc.groupBy("subject", "level", "comp").agg(F.count(F.lit(1)).alias("size"))
+    cross = pairs.where((F.col("dk") != 0) & (F.col("la") == F.col("lb")))
+    a = sc.select("subject", "k", "r", "c", F.col("comp").alias("ca"))
+    b = sc.select("subject", F.col("k").alias("bk"), F.col("r").alias("br"),
+                  F.col("c").alias("bc"), F.col("comp").alias("cb"))
+    links = cross.join(a, ["subject", "k", "r", "c"]).join(b, ["subject", "bk", "br", "bc"]) \
+        .select("subject", "ca", "cb").distinct()
+    edges = links.select("subject", F.col("ca").alias("src"), F.col("cb").alias("dst")).unionByName(
+        links.select("subject", F.col("cb").alias("src"), F.col("ca").alias("dst"))).checkpoint()
+    nodes = edges.select("subject", F.col("src").alias("id"))
+    labels = connected_labels(nodes, edges)
+    merged = sizes.join(labels.select("subject", F.col("id").alias("comp"), "label"),
+                        ["subject", "comp"], "left") \
+        .select("subject", "level", F.coalesce("label", "comp").alias("zone"), "size")
+    zones = merged.groupBy("subject", "level", "zone").agg(F.sum("size").alias("size"))
     return zones.groupBy("subject", F.col("level").cast("int").alias("i"),
                          F.col("size").cast("long").alias("j")).agg(F.count(F.lit(1)).alias("n"))

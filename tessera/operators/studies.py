@@ -158,10 +158,11 @@ def frame_stats(seg_frames: DataFrame) -> DataFrame:
         F.size(F.filter("mask", lambda x: ~x.isin(0, 1, 2))).cast("long").alias("n_other"))
 
 
-def empty_mask_check(chosen: DataFrame, seg_frames: DataFrame) -> DataFrame:
+def empty_mask_check(chosen: DataFrame, seg_frames: DataFrame,
+                     chosen_is_materialized: bool = False) -> DataFrame:
     """Per chosen subject: the greatest paired mask value and ROI voxels; reject all-zero masks."""
     stats = frame_stats(seg_frames.dropDuplicates(["path", "k"]))
-    ch = broadcast_if_small(chosen)
+    ch = broadcast_if_small(chosen, cut_lineage=not chosen_is_materialized)
     paired = stats.join(ch, (stats.path == ch.seg_path) & (stats.k < ch.depth)) \
         .groupBy("subject").agg(F.max("max_value").alias("max_value"), F.sum("n1").alias("n1"))
     return chosen.join(paired, "subject", "left").select(
@@ -174,7 +175,7 @@ def accepted_slices(headers: DataFrame, seg_frames: DataFrame) -> DataFrame:
     """Header rows of every paired slice of accepted subjects (no pixels yet), with spacing."""
     gates = validity_gates(headers)
     chosen = materialize(chosen_studies(gates))
-    accepted = empty_mask_check(chosen, seg_frames).where(~F.col("rejected")) \
+    accepted = empty_mask_check(chosen, seg_frames, True).where(~F.col("rejected")) \
         .select(*STUDY, "depth")
     ordered = ordered_slices(matched_slices(headers).join(accepted, STUDY)) \
         .where(F.col("k") < F.col("depth"))
@@ -191,11 +192,11 @@ def assemble_volumes(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFr
     The slice list prunes both array tables through size-checked broadcasts;
     the remaining join of pixel rows to mask rows is keyed by (subject, k).
     """
-    s = broadcast_if_small(slices)
+    s = broadcast_if_small(slices, cut_lineage=False)
     pix = ct_pixels.select("path", "pixels").join(s, "path")
     frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask") \
         .dropDuplicates(["seg_path", "k"])
-    keys = broadcast_if_small(slices.select("subject", "seg_path", "k"))
+    keys = broadcast_if_small(slices.select("subject", "seg_path", "k"), cut_lineage=False)
     msk = frames.join(keys, ["seg_path", "k"]).select("subject", "k", "mask")
     return pix.join(msk, ["subject", "k"], "left").select(
         *STUDY, "k", "sop_uid", "path", "z", "pixels", "mask", "dr", "dc", "dz")

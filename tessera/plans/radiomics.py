@@ -34,9 +34,8 @@ class RoiInputs:
         if skip is not None:
             headers = headers.join(skip, "subject", "left_anti")
         self.slices = S.accepted_slices(headers, frames)
-        self.rs = R.roi_slices(self.slices, pixels, frames)
-        if persist:
-            self.rs = self.rs.persist()
+        # per-slice ROI lists feed the voxels, the diagnostics and the spacing
+        self.rs = R.roi_slices(self.slices, pixels, frames).persist()
         self.voxels = R.roi_voxels(self.rs)
         if persist:
             self.voxels = self.voxels.persist()

@@ -55,3 +55,35 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named path under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Steps that run Python on executors (``applyInPandas``) pickle functions
+    by reference, so workers must import the package.  When it is not
+    installed on the executors, a zip of it is written to the shared folder
+    and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = new_work_path(spark, "pyfiles")
+    os.makedirs(folder, exist_ok=True)
+    target = f"{folder}/tessera.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("tessera", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
