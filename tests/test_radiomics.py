@@ -180,3 +180,54 @@ def test_approx_quantiles_rank_band(roi):
             assert lo <= r.q * n + 0.01 * n and hi >= r.q * n - 0.01 * n
             assert r.value >= prev
             prev = r.value
+
+
+def test_surface_of_a_box(spark):
+    from tessera.operators.radiomics import shape_surface as SS
+    # a solid 3 x 4 x 5 block of voxels with spacing 1
+    rows = [("B", r, c, k, 0.0, 1) for k in range(3) for r in range(4) for c in range(5)]
+    box = spark.createDataFrame(rows, "subject string, r int, c int, k int, intensity double, level int")
+    sp = spark.createDataFrame([("B", 1.0, 1.0, 1.0)], "subject string, dr double, dc double, dz double")
+    f = SS.surface_features(box, sp).first().asDict()
+    # the surface passes half a voxel outside the centres: a (3 x 4 x 5) box minus cut edges/corners
+    assert 0 < f["original_shape_MeshVolume"] < 3 * 4 * 5 + 1e-9
+    assert f["original_shape_MeshVolume"] > 2 * 3 * 4
+    vol = f["original_shape_MeshVolume"]
+    area = f["original_shape_SurfaceArea"]
+    assert f["original_shape_Sphericity"] == pytest.approx((36 * np.pi * vol ** 2) ** (1 / 3) / area)
+    assert f["original_shape_Sphericity"] <= 1.0
+    # farthest mesh vertices: half a voxel beyond opposite corners of the centre grid
+    assert f["original_shape_Maximum3DDiameter"] == pytest.approx(np.sqrt(3 ** 2 + 4 ** 2 + 5 ** 2), rel=0.05)
+    assert f["original_shape_Maximum2DDiameterSlice"] <= f["original_shape_Maximum3DDiameter"] + 1e-9
+
+
+def test_surface_configuration_rule():
+    from tessera.operators.radiomics import shape_surface as SS
+    share, tris = SS.CONFIGURATIONS[255]
+    assert share == pytest.approx(1.0) and tris == []
+    share, tris = SS.CONFIGURATIONS[1]
+    # corner 0 lies on the shared diagonal, so it is a corner of all six tetrahedra
+    assert share == pytest.approx(6 * (1 / 8) / 6)
+    # complementary configurations share one surface
+    for code in (3, 7, 23, 105):
+        a = SS._area(SS.CONFIGURATIONS[code][1], np.ones(3))
+        b = SS._area(SS.CONFIGURATIONS[255 - code][1], np.ones(3))
+        assert a == pytest.approx(b)
+        assert SS.CONFIGURATIONS[code][0] + SS.CONFIGURATIONS[255 - code][0] == pytest.approx(1.0)
+
+
+def test_surface_brute_force_volume(roi):
+    from tessera.operators.radiomics import shape_surface as SS
+    x, vox = roi
+    f = SS.surface_features(x.voxels, x.spacing()).toPandas().set_index("subject")
+    sp = x.spacing().toPandas().set_index("subject")
+    for subject in sorted(vox.subject.unique())[:2]:
+        g = set(_grid(vox, subject))
+        cells = {}
+        for (k, r, c) in g:
+            for t, (a, b, d) in enumerate(SS.CORNERS):
+                key = (k - a, r - b, c - d)
+                cells[key] = cells.get(key, 0) | (1 << t)
+        vol = sum(SS.CONFIGURATIONS[code][0] for code in cells.values())
+        s = sp.loc[subject]
+        assert f.loc[subject, "original_shape_MeshVolume"] == pytest.approx(vol * s.dr * s.dc * s.dz)
