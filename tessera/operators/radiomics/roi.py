@@ -21,14 +21,14 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
     and pixels to per-slice sums plus the values at those indices, so the
     join that pairs them moves index lists instead of whole frames.
     """
-    frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask") \
-        .dropDuplicates(["seg_path", "k"])
+    frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask")
     keys = broadcast_if_small(slices.select("subject", "seg_path", "k"), cut_lineage=False)
     sparse = frames.join(keys, ["seg_path", "k"]).select(
         "subject", "k",
         F.filter(F.transform("mask", lambda x, i: F.when(x == label, i)),
                  lambda i: i.isNotNull()).alias("roi_idx"),
-        F.coalesce(F.array_max("mask"), F.lit(0)).alias("mask_max"))
+        F.coalesce(F.array_max("mask"), F.lit(0)).alias("mask_max")) \
+        .dropDuplicates(["subject", "k"])
     meta = slices.join(sparse, ["subject", "k"], "left")
     pix = ct_pixels.select("path", "pixels").join(
         broadcast_if_small(meta, MAX_BROADCAST_SLICES), "path")

@@ -161,10 +161,12 @@ def frame_stats(seg_frames: DataFrame) -> DataFrame:
 def empty_mask_check(chosen: DataFrame, seg_frames: DataFrame,
                      chosen_is_materialized: bool = False) -> DataFrame:
     """Per chosen subject: the greatest paired mask value and ROI voxels; reject all-zero masks."""
-    stats = frame_stats(seg_frames.dropDuplicates(["path", "k"]))
+    stats = frame_stats(seg_frames)
     ch = broadcast_if_small(chosen, cut_lineage=not chosen_is_materialized)
+    # a stored copy of a frame is counted once; deduplicated after pruning, on scalars only
     paired = stats.join(ch, (stats.path == ch.seg_path) & (stats.k < ch.depth)) \
-        .groupBy("subject").agg(F.max("max_value").alias("max_value"), F.sum("n1").alias("n1"))
+        .dropDuplicates(["subject", "path", "k"]).groupBy("subject") \
+        .agg(F.max("max_value").alias("max_value"), F.sum("n1").alias("n1"))
     return chosen.join(paired, "subject", "left").select(
         *STUDY, "depth", F.coalesce("max_value", F.lit(0)).alias("max_value"),
         F.coalesce("n1", F.lit(0)).cast("long").alias("roi_voxels"),
@@ -194,10 +196,10 @@ def assemble_volumes(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFr
     """
     s = broadcast_if_small(slices, cut_lineage=False)
     pix = ct_pixels.select("path", "pixels").join(s, "path")
-    frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask") \
-        .dropDuplicates(["seg_path", "k"])
+    frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask")
     keys = broadcast_if_small(slices.select("subject", "seg_path", "k"), cut_lineage=False)
-    msk = frames.join(keys, ["seg_path", "k"]).select("subject", "k", "mask")
+    msk = frames.join(keys, ["seg_path", "k"]).select("subject", "k", "mask") \
+        .dropDuplicates(["subject", "k"])
     return pix.join(msk, ["subject", "k"], "left").select(
         *STUDY, "k", "sop_uid", "path", "z", "pixels", "mask", "dr", "dc", "dz")
 
@@ -207,10 +209,11 @@ def align_by_position(headers: DataFrame, seg_frames: DataFrame) -> DataFrame:
     gates = validity_gates(headers)
     chosen = chosen_studies(gates).select(*STUDY)
     ordered = ordered_slices(matched_slices(headers).join(chosen, STUDY))
-    frames = seg_frames.where(F.col("z").isNotNull()).dropDuplicates(["path", "k"]).select(
+    frames = seg_frames.where(F.col("z").isNotNull()).select(
         F.col("path").alias("seg_path"), F.col("k").alias("frame_k"),
         F.round(F.col("z") * 100).cast("long").alias("zkey"),
-        F.size(F.filter("mask", lambda x: x == 1)).cast("long").alias("n1"))
+        F.size(F.filter("mask", lambda x: x == 1)).cast("long").alias("n1")) \
+        .dropDuplicates(["seg_path", "frame_k"])
     slices = ordered.select(*STUDY, "k", "z", "seg_path",
                             F.round(F.col("z") * 100).cast("long").alias("zkey"))
     best = slices.join(frames, ["seg_path", "zkey"], "left").groupBy(*STUDY, "k", "z").agg(
