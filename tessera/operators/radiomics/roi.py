@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.joins import broadcast_if_small
+from tessera.functions.joins import broadcast_if_small, materialize
 
 BIN_WIDTH = 25       # grey-level bin width in stored intensity units
 ROI_LABEL = 1        # mask value that marks the region
-# Slices whose ROI index lists may be broadcast to the pixel scan.
+# Slices, and ROI indices over all of them, that may be broadcast to the pixel scan;
+# beyond either bound the index lists are shuffled to the pixel rows instead.
 MAX_BROADCAST_SLICES = 200_000
+MAX_BROADCAST_ROI_CELLS = 20_000_000
 
 
 def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
@@ -20,6 +22,12 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
     Masks shrink to the list of indices equal to ``label`` on the scan side,
     and pixels to per-slice sums plus the values at those indices, so the
     join that pairs them moves index lists instead of whole frames.
+
+    The index lists go to the pixel scan as a broadcast only when both the
+    slice count and the total number of indices are within bounds. Otherwise
+    the slice list without arrays prunes the pixel scan, each pixel row is
+    reduced to its statistics, and only slices that hold ROI keep their pixels
+    for a join keyed by (subject, k).
     """
     frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask")
     keys = broadcast_if_small(slices.select("subject", "seg_path", "k"), cut_lineage=False)
@@ -29,17 +37,24 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
                  lambda i: i.isNotNull()).alias("roi_idx"),
         F.coalesce(F.array_max("mask"), F.lit(0)).alias("mask_max")) \
         .dropDuplicates(["subject", "k"])
-    meta = slices.join(sparse, ["subject", "k"], "left")
-    pix = ct_pixels.select("path", "pixels").join(
-        broadcast_if_small(meta, MAX_BROADCAST_SLICES), "path")
+    meta = materialize(slices.join(sparse, ["subject", "k"], "left"))
+    size = meta.agg(F.count(F.lit(1)).alias("n"),
+                    F.coalesce(F.sum(F.size("roi_idx")), F.lit(0)).alias("cells")).first()
     roi_idx = F.coalesce(F.col("roi_idx"), F.array().cast("array<int>"))
-    return pix.select(
-        "subject", "study_uid", "k", "rows", "cols", "dr", "dc", "dz", "path", "seg_path",
-        F.size("pixels").cast("long").alias("n_pix"),
-        F.aggregate("pixels", F.lit(0).cast("long"), lambda acc, x: acc + x).alias("pix_sum"),
-        F.array_min("pixels").alias("pix_min"), F.array_max("pixels").alias("pix_max"),
-        roi_idx.alias("roi_idx"),
-        F.transform(roi_idx, lambda i: F.element_at("pixels", i + 1)).alias("roi_val"))
+    keep = ["subject", "study_uid", "k", "rows", "cols", "dr", "dc", "dz", "path", "seg_path"]
+    stats = [F.size("pixels").cast("long").alias("n_pix"),
+             F.aggregate("pixels", F.lit(0).cast("long"), lambda acc, x: acc + x).alias("pix_sum"),
+             F.array_min("pixels").alias("pix_min"), F.array_max("pixels").alias("pix_max")]
+    roi_val = F.transform(roi_idx, lambda i: F.element_at("pixels", i + 1)).alias("roi_val")
+    if size.n <= MAX_BROADCAST_SLICES and size.cells <= MAX_BROADCAST_ROI_CELLS:
+        pix = ct_pixels.select("path", "pixels").join(F.broadcast(meta), "path")
+        return pix.select(*keep, *stats, roi_idx.alias("roi_idx"), roi_val)
+    slim = meta.select(*keep, (F.coalesce(F.size("roi_idx"), F.lit(0)) > 0).alias("_has_roi"))
+    reduced = ct_pixels.select("path", "pixels").join(broadcast_if_small(slim), "path").select(
+        *keep, *stats, F.when(F.col("_has_roi"), F.col("pixels")).alias("pixels"))
+    idx = meta.where(F.size("roi_idx") > 0).select("subject", "k", "roi_idx")
+    return reduced.join(idx, ["subject", "k"], "left").select(
+        *keep, "n_pix", "pix_sum", "pix_min", "pix_max", roi_idx.alias("roi_idx"), roi_val)
 
 
 def roi_voxels(rs: DataFrame) -> DataFrame:

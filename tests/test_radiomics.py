@@ -231,3 +231,24 @@ def test_surface_brute_force_volume(roi):
         vol = sum(SS.CONFIGURATIONS[code][0] for code in cells.values())
         s = sp.loc[subject]
         assert f.loc[subject, "original_shape_MeshVolume"] == pytest.approx(vol * s.dr * s.dc * s.dz)
+
+
+def test_roi_slices_shuffle_path_matches_broadcast(spark, sf001, monkeypatch):
+    from tessera.sources.tables import TableFolder
+    from tessera.operators import studies as S
+    t = TableFolder(spark, sf001)
+    frames, pixels = t.table("seg_frames"), t.table("ct_pixels")
+    slices = S.accepted_slices(t.table("dicom_headers"), frames)
+    cols = ["subject", "k", "n_pix", "pix_sum", "pix_min", "pix_max", "roi_idx", "roi_val"]
+    wide = R.roi_slices(slices, pixels, frames).select(*cols).toPandas()
+    monkeypatch.setattr(R, "MAX_BROADCAST_ROI_CELLS", 0)
+    narrow = R.roi_slices(slices, pixels, frames).select(*cols).toPandas()
+    key = ["subject", "k"]
+    a = wide.sort_values(key).reset_index(drop=True)
+    b = narrow.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b) and len(a) > 0
+    scalars = key + ["n_pix", "pix_sum", "pix_min", "pix_max"]
+    assert a[scalars].equals(b[scalars])
+    assert [list(x) for x in a.roi_idx] == [list(x) for x in b.roi_idx]
+    assert [list(x) for x in a.roi_val] == [list(x) for x in b.roi_val]
+    assert sum(len(x) for x in a.roi_idx) > 0
