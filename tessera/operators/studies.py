@@ -18,7 +18,7 @@ Rules, all in code-point order of text ids:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.joins import broadcast_if_small, materialize
@@ -26,6 +26,10 @@ from tessera.functions.joins import broadcast_if_small, materialize
 STUDY = ["subject", "study_uid"]
 MIN_SLICES = 10   # fewest slices and mask frames a usable study has
 MIN_MATCHED = 2   # fewest matched slices before shapes can be compared
+# Slices, and mask runs over all of them, that may be broadcast to the pixel scan when
+# volumes are assembled; beyond either bound pixels and masks meet in a shuffle.
+MAX_BROADCAST_SLICES = 200_000
+MAX_BROADCAST_MASK_RUNS = 20_000_000
 REJECT_REASONS = ["no_ct_or_seg", "no_references", "too_few_matched", "mixed_shapes",
                   "inplane_mismatch", "too_few_slices"]
 
@@ -188,20 +192,51 @@ def accepted_slices(headers: DataFrame, seg_frames: DataFrame) -> DataFrame:
         F.col("sdr").alias("dr"), F.col("sdc").alias("dc"), "dz", "depth"))
 
 
+def run_lengths(frame: Column) -> tuple[Column, Column]:
+    """Values and lengths of the runs of equal cells (NULL-safe) of an array; NULL for NULL."""
+    n = F.size(frame)
+    starts = F.filter(F.sequence(F.lit(0), n - 1),
+                      lambda i: (i == 0) | ~F.get(frame, i).eqNullSafe(F.get(frame, i - 1)))
+    starts = F.when(n > 0, starts).otherwise(F.array().cast("array<int>"))
+    values = F.transform(starts, lambda i: F.get(frame, i))
+    lengths = F.transform(starts, lambda a, j: F.coalesce(F.get(starts, j + 1), n) - a)
+    present = frame.isNotNull()
+    return F.when(present, values), F.when(present, lengths)
+
+
+def from_run_lengths(values: Column, lengths: Column) -> Column:
+    """The array whose runs are ``values`` repeated ``lengths`` times."""
+    return F.flatten(F.zip_with(values, lengths, lambda v, n: F.array_repeat(v, n)))
+
+
 def assemble_volumes(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame) -> DataFrame:
     """Aligned slice rows: pixels of the k-th slice by position, stored mask frame k.
 
-    The slice list prunes both array tables through size-checked broadcasts;
-    the remaining join of pixel rows to mask rows is keyed by (subject, k).
+    The slice list prunes both array tables through size-checked broadcasts.
+    Paired mask frames shrink on the scan side to their runs of equal cells
+    (a region is a few runs per image row); when those are within bounds they
+    ride a broadcast to the pixel scan and each frame is rebuilt next to its
+    pixels, so pixel arrays are never shuffled. Otherwise pixel rows and mask
+    rows meet in a join keyed by (subject, k).
     """
-    s = broadcast_if_small(slices, cut_lineage=False)
-    pix = ct_pixels.select("path", "pixels").join(s, "path")
+    cols = [*STUDY, "k", "sop_uid", "path", "z", "pixels", "mask", "dr", "dc", "dz"]
     frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask")
     keys = broadcast_if_small(slices.select("subject", "seg_path", "k"), cut_lineage=False)
-    msk = frames.join(keys, ["seg_path", "k"]).select("subject", "k", "mask") \
+    paired = frames.join(keys, ["seg_path", "k"])
+    values, lengths = run_lengths(F.col("mask"))
+    runs = paired.select("subject", "k", values.alias("_rv"), lengths.alias("_rl")) \
         .dropDuplicates(["subject", "k"])
-    return pix.join(msk, ["subject", "k"], "left").select(
-        *STUDY, "k", "sop_uid", "path", "z", "pixels", "mask", "dr", "dc", "dz")
+    meta = materialize(slices.join(runs, ["subject", "k"], "left"))
+    size = meta.agg(F.count(F.lit(1)).alias("n"),
+                    F.coalesce(F.sum(F.size("_rv")), F.lit(0)).alias("runs")).first()
+    if size.n <= MAX_BROADCAST_SLICES and size.runs <= MAX_BROADCAST_MASK_RUNS:
+        pix = ct_pixels.select("path", "pixels").join(F.broadcast(meta), "path")
+        return pix.select(*[c for c in cols if c != "mask"],
+                          from_run_lengths("_rv", "_rl").alias("mask")).select(*cols)
+    s = broadcast_if_small(slices, cut_lineage=False)
+    pix = ct_pixels.select("path", "pixels").join(s, "path")
+    msk = paired.select("subject", "k", "mask").dropDuplicates(["subject", "k"])
+    return pix.join(msk, ["subject", "k"], "left").select(*cols)
 
 
 def align_by_position(headers: DataFrame, seg_frames: DataFrame) -> DataFrame:
