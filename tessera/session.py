@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -10,15 +13,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE stays on so shuffle partitions coalesce and skewed joins split at run
-    time; timestamps are read and written in UTC; the web UI is off.
+    time; timestamps are read and written in UTC; the web UI is off.  The number
+    of shuffle partitions is left to the cluster's configuration unless given.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -27,6 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.maxPlanStringLength", "200000")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -64,21 +69,16 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
     Steps that run Python on executors (``applyInPandas``) pickle functions
-    by reference, so workers must import the package.  When it is not
-    installed on the executors, a zip of it is written to the shared folder
-    and added with ``addPyFile``, as ``--py-files`` would.
+    by reference, so workers must import the package.  A zip of it is built in
+    a temporary folder of the driver's machine and handed to ``addPyFile``,
+    which serves it to every executor, as ``--py-files`` would.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = new_work_path(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    target = f"{folder}/tessera.zip"
+    target = os.path.join(tempfile.mkdtemp(prefix="tessera-pyfiles-"), "tessera.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(root):
             for name in files:
