@@ -203,6 +203,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the least doc_id.
+
+    Of rows that share a doc_id one stays.  Rows without doc_id can't be told apart and all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, percent)
+    kept = written(groups.where("kept").select("doc_id").distinct(), "kept")
+    named = docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return named.union(docs.where(F.col("doc_id").isNull()))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table on two-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=2)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.bytescan import text_slices, word_bounds, word_hashes
 from tessera.llm.labelled import fold, labelled_texts
@@ -142,12 +143,13 @@ def fit_quality_model(labelled: DataFrame, seed: int = 1) -> AttentionModel:
     return model.fit(np.concatenate(parts).astype(np.float64), first, np.array([r.label for r in rows], dtype=float), seed=seed)
 
 
-def _scored(model: AttentionModel):
+def _scored(model: AttentionModel, text_at: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.predict(*encode_passages(data, offsets)) for _, data, offsets in text_slices(batch.column(batch.num_columns - 1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(scores) if scores else [], pa.float64())],
-                                             names=[*batch.schema.names[:-1], "score"])
+            scores = [model.predict(*encode_passages(data, offsets)) for _, data, offsets in text_slices(batch.column(text_at))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:width], pa.array(np.concatenate(scores) if scores else [], pa.float64())],
+                names=[*batch.schema.names[:width], "score"])
     return run
 
 
@@ -157,9 +159,10 @@ def quality_scores(docs: DataFrame, model: AttentionModel, carry: list[str]) ->
     The score depends on the text alone.  NULL and empty texts are scored too, as one empty passage.
     """
     ship_package(docs.sparkSession)
-    chosen = docs.select(*[F.col(f"`{c}`") for c in carry], F.col("text").alias("_text"))
-    schema = docs.select(*[F.col(f"`{c}`") for c in carry]).schema.add("score", "double")
-    return chosen.mapInArrow(_scored(model), schema)
+    kept = docs.select(*[F.col(f"`{c}`") for c in carry])
+    needed = kept if "text" in carry else docs.select(*[F.col(f"`{c}`") for c in carry], "text")
+    return needed.mapInArrow(_scored(model, needed.columns.index("text"), len(carry)),
+                             T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
