@@ -6,8 +6,10 @@ under a key made of that chunk without one of its symbols.  Meeting signatures a
 and every link is confirmed on the full shingle sets.
 
 Large groups of copies are never paired all with all.  Equal shingle sets count as one text.  Each
-text is first compared with its closest key leader; only texts that are then still in different
-components under a shared key are compared with the rest of that key, in blocks.
+text is first compared with one leader of its keys, the same one for most of a group.  In further
+turns keys have other leaders, and a text is compared with the closest of every other group it meets.
+Only texts that are then still apart from others under a shared key
+are compared with the rest of that key, in blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from tessera.session import ship_package
 CHUNKS = 8
 CHUNK_SYMBOLS = 5
 MAX_DISTANCE = 2 * CHUNKS - 1
+#: Turns with new leaders; what they leave apart is then compared in full, so any number is exact.
+LEADER_TURNS = 4
 #: Texts of one key that are compared with each other in one go.
 BLOCK_ROWS = 2048
 
@@ -100,15 +104,20 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["key", "node"])
 
 
-def _close_pairs(table: pa.Table) -> pa.Table:
-    """Compare the texts outside the key's leading component with one block of the key's texts."""
+def _close_pairs(key: tuple, table: pa.Table) -> pa.Table:
+    """Compare the texts outside the key's largest component with one block of the key's texts.
+
+    A pair that shares several keys is named under the first of them only.
+    """
     sigs = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(-1, _N)
     ids, comps = table["node"].to_numpy(), table["component"].to_numpy()
     asks = table["asks"].to_numpy(zero_copy_only=False)
     mine = np.flatnonzero(~asks)
+    keys = chunk_keys(sigs)
     left, right = [], []
     for q in np.flatnonzero(asks):
         near = mine[((sigs[mine] != sigs[q]).sum(axis=1) <= MAX_DISTANCE) & (comps[mine] != comps[q])]
+        near = near[keys[q, np.argmax(keys[near] == keys[q], axis=1)] == key[0].as_py()]
         left.append(np.full(len(near), ids[q]))
         right.append(ids[near])
     a = np.concatenate(left) if left else np.zeros(0, np.int64)
@@ -145,20 +154,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct-texts")
     sig = texts.select("node", "signature")
 
-    # Keys that several texts share, each with the text of least hash as its leader.
+    # Keys that several texts share.
     entries = sig.mapInArrow(_keys, "key long, node long")
-    leaders = entries.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("node").alias("h"), "node")).alias("lead"), F.count("*").alias("n")
-    ).where("n > 1").select("key", F.col("lead.node").alias("leader"))
-    shared = written(entries.join(leaders, "key"), "shared-keys")
-
+    several = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = written(entries.join(several, "key"), "shared-keys")
     apart = sum((F.substring("signature", i + 1, 1) != F.substring("other", i + 1, 1)).cast("int") for i in range(_N))
-    closest = written(
-        shared.where("node <> leader").select("node", "leader").distinct().join(sig, "node")
-        .join(sig.toDF("leader", "other"), "leader").select("node", "leader", apart.alias("apart"))
-        .where(F.col("apart") <= MAX_DISTANCE).groupBy("node").agg(F.min(F.struct("apart", "leader")).alias("best"))
-        .select(F.least("node", "best.leader").alias("a"), F.greatest("node", "best.leader").alias("b")).distinct(),
-        "closest-leaders")
+    pair = [F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")]
+
+    def led(members: DataFrame, turn: int) -> DataFrame:
+        """Texts near a key's leader of this turn, and in another component."""
+        leaders = members.groupBy("key").agg(F.min(F.struct(
+            F.xxhash64(F.lit(turn), "node"), F.col("node").alias("leader"), F.col("component").alias("theirs"))).alias("lead"))
+        return members.join(leaders, "key").select("node", "component", "lead.leader", "lead.theirs") \
+            .where("component <> theirs").distinct().join(sig, "node").join(sig.toDF("leader", "other"), "leader") \
+            .select("node", "leader", "theirs", apart.alias("apart")).where(F.col("apart") <= MAX_DISTANCE)
 
     _text_nodes = _named(shingle_words)
 
@@ -172,12 +181,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         return written(both.select("a", "b", "s", "t").mapInArrow(
             _similar(shingle_words, percent), "a long, b long"), name)
 
-    links = confirmed(closest, "first-links")
-    parts = written(connected_components(links), "components")
+    likely = F.struct(F.when(F.col("apart") <= MAX_DISTANCE // 2, 0).otherwise(F.col("apart")), F.xxhash64("leader"), "leader")
+    member, links, asked = shared.withColumn("component", F.col("node")), None, None
+    for turn in range(LEADER_TURNS):
+        near = led(member, turn)
+        best = near.groupBy("node").agg(F.min(likely).alias("best")) if turn == 0 else \
+            near.groupBy("node", "theirs").agg(F.min(F.struct("apart", "leader")).alias("best"))
+        pairs = best.select("node", "best.leader").select(pair).distinct()
+        pairs = written(pairs if asked is None else pairs.join(asked, ["a", "b"], "left_anti"), "pairs")
+        found = confirmed(pairs, "links")
+        asked = pairs if asked is None else asked.union(pairs)
+        links = found if links is None else links.union(found)
+        parts = connected_components(links)
+        member = written(shared.join(parts, "node", "left").select(
+            "key", "node", F.coalesce("component", "node").alias("component")), "grouped-keys")
 
     # Texts still apart under a shared key are compared with all of that key, block by block.
-    member = shared.join(parts, "node", "left") \
-        .select("key", "node", F.coalesce("component", "node").alias("component"))
     split = member.groupBy("key", "component").agg(F.count("*").alias("n")) \
         .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"),
                             F.sum("n").alias("total")) \
@@ -190,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         "node", "component", "signature", F.lit(True).alias("asks"))
     rest = held.union(asking).groupBy("key", "block").applyInArrow(_close_pairs, "a long, b long").distinct()
-    more = confirmed(written(rest.join(closest, ["a", "b"], "left_anti"), "more-candidates"), "more-links")
+    more = confirmed(written(rest.join(asked, ["a", "b"], "left_anti"), "last-pairs"), "last-links")
 
     final = connected_components(links.union(more))
     named = texts.select("node", "doc_id").join(final, "node", "left") \
