@@ -210,6 +210,8 @@ def _segment(lattice: Lattice, words: np.ndarray, first: np.ndarray, seeds: np.n
     at_word, at_node = np.zeros(rows, dtype=np.int64), np.full(rows, -1)
     pool: list[list] = [[] for _ in range(rows)]
     for sample in range(samples + 1):
+        if not len(active):
+            return
         key = mix(seeds + np.uint64((sample + 1) * int(_BASE) & _MASK))
         if sample == samples:
             yield active, None, None, None, bound
