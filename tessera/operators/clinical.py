@@ -34,8 +34,6 @@ LEAKAGE_COLUMNS = ["time_to_death_days", "recurrence", "recurrence_location", "a
                    "pathological_m_stage"]
 # Label text and its class.
 LABEL_CODES = {"Dead": 1, "Alive": 0}
-# Most vocabulary entries a fit may collect before it refuses.
-MAX_VOCABULARY = 20_000
 
 
 def categorical_columns(columns: list[str] = CLINICAL_COLUMNS) -> list[str]:
@@ -104,10 +102,10 @@ def fit_vocabulary(rows: DataFrame, columns: list[str] | None = None) -> DataFra
         "n_rows")
 
 
-def collect_vocabulary(vocabulary: DataFrame, limit: int = MAX_VOCABULARY) -> list[tuple[str, str]]:
-    """The fitted ``(column, level)`` pairs in position order, refusing oversized vocabularies."""
-    rows = vocabulary.select("column_name", "level", "position").limit(limit + 1).collect()
-    if len(rows) > limit:
+def collect_vocabulary(vocabulary: DataFrame, limit: int | None = None) -> list[tuple[str, str]]:
+    """The fitted ``(column, level)`` pairs in position order; more than ``limit`` raise."""
+    rows = vocabulary.select("column_name", "level", "position").collect()
+    if limit is not None and len(rows) > limit:
         raise ValueError(f"one-hot vocabulary exceeds {limit} entries")
     return [(r.column_name, r.level) for r in sorted(rows, key=lambda r: r.position)]
 

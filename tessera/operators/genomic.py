@@ -60,15 +60,16 @@ def panel_features(expression: DataFrame, panel: list[str] = PANEL,
                    excluded: list[str] = EXCLUDED_SUBJECTS) -> DataFrame:
     """Subject x gene features: one row per non-excluded subject, one double per panel gene.
 
-    The resolve-and-pivot is a single aggregation keyed by ``case_id``: each
-    gene column is a conditional ``max(struct(source, value))``, so the whole
-    job shuffles once, with map-side combining.  Absent, NULL and NaN cells
+    The scan reads the panel's genes only.  Resolve and pivot are a single
+    aggregation keyed by ``case_id``: each gene column is a conditional
+    ``max(struct(source, value))``, combined before the shuffle.  Absent, NULL and NaN cells
     become 0.0; a subject without panel genes still gets a row of zeros.
     """
-    cand = _candidate(expression.where(~F.col("case_id").isin(excluded)))
+    rows = expression.where(~F.col("case_id").isin(excluded))
+    cand = _candidate(rows.where(F.col("gene").isin(panel)))
     aggs = [F.max(F.when(F.col("gene") == g, F.struct("source", "v"))).alias(g.lower())
             for g in panel]
-    wide = cand.groupBy("case_id").agg(*aggs)
+    wide = rows.select("case_id").distinct().join(cand.groupBy("case_id").agg(*aggs), "case_id", "left")
     return wide.select("case_id", *[F.coalesce(F.col(f"{g.lower()}.v"), F.lit(0.0)).alias(g.lower())
                                     for g in panel])
 

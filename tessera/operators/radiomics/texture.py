@@ -161,7 +161,7 @@ def slice_components(voxels: DataFrame) -> DataFrame:
         .groupBy("subject", "k").applyInPandas(_label_slice, _SLICE_OUT)
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(subject, id, label)``: the least id of each node's connected component.
 
     Min-label propagation with pointer jumping over undirected ``(subject,
@@ -186,7 +186,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100_0
         changed = jumped.where("changed").limit(1).count()
         _log.info("zone labelling round %d, labels still changing: %s", rounds, bool(changed))
         labels = jumped.drop("changed")
-        if changed == 0 or rounds >= max_rounds:
+        if changed == 0:
             return labels
 
 

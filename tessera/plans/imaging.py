@@ -65,14 +65,17 @@ def volume_assembly(spark: SparkSession, tables_dir: str, out_path: str | None =
     vol = S.assemble_volumes(slices, t.table("ct_pixels"), t.table("seg_frames"))
     if out_path:
         write_volumes(vol, out_path)
-        return spark.read.parquet(out_path)
+        return spark.read.schema(vol.schema).parquet(out_path).select(vol.columns)
     return vol
 
 
 def write_volumes(vol: DataFrame, out_path: str) -> None:
-    """Write slice rows range-partitioned and sorted by (subject, k): one geometry per subject."""
+    """Write slice rows sorted by (subject, k), in one folder ``subject=<id>`` per subject.
+
+    Only the folders of the subjects at hand are replaced, so volumes of earlier runs stay.
+    """
     (vol.repartitionByRange("subject", "k").sortWithinPartitions("subject", "k")
-     .write.mode("overwrite").parquet(out_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("subject").parquet(out_path))
 
 
 def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +134,7 @@ def imaging_feature_ingest(spark: SparkSession, tables_dir: str, subject: str |
     table = FeatureTable(spark, root, IMAGING_TABLE)
     names = [subject] if subject is not None else None
     skip = None
-    if table.definition() is not None:
+    if table.has_records():
         skip = live_records(table.history(), "subject").select("subject")
     headers = t.table("dicom_headers")
     roster = t.table("roster")
@@ -139,14 +142,14 @@ def imaging_feature_ingest(spark: SparkSession, tables_dir: str, subject: str |
         headers, roster = headers.where(F.col("subject").isin(names)), roster.where(F.col("subject").isin(names))
     checked = S.empty_mask_check(S.chosen_studies(S.validity_gates(headers)), t.table("seg_frames"))
     outcomes = S.subject_outcomes(roster, headers, checked)
-    if skip is not None:
-        outcomes = outcomes.join(skip, "subject", "left_anti")
     outcomes = outcomes.persist()
 
     x = RoiInputs(spark, tables_dir, persist=True, subjects=names, skip=skip)
     vol_path = volumes_path or new_work_path(spark, "volumes")
     write_volumes(S.assemble_volumes(x.slices, t.table("ct_pixels"), t.table("seg_frames")), vol_path)
     ok = outcomes.where(F.col("status") == "ok").select("subject")
+    if skip is not None:
+        ok = ok.join(skip, "subject", "left_anti")
     wide = wide_features(x, volume_prefix=vol_path).join(ok, "subject", "left_semi")
     stamp = float(time.time()) if event_time is None else float(event_time)
     batch = wide.select("subject", F.lit(stamp).alias("eventtime"),

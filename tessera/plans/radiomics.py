@@ -189,8 +189,8 @@ def wide_features(x: RoiInputs, volume_prefix: str = "volumes",
         features = sorted(features, key=lambda c: FAMILY_ORDER.index(c.split("_")[1]))
     return row.select(
         "subject",
-        F.concat(F.lit(f"{volume_prefix}/image/"), "subject").alias("imagename"),
-        F.concat(F.lit(f"{volume_prefix}/mask/"), "subject").alias("maskname"),
+        F.concat(F.lit(f"{volume_prefix}/subject="), "subject", F.lit("#image")).alias("imagename"),
+        F.concat(F.lit(f"{volume_prefix}/subject="), "subject", F.lit("#mask")).alias("maskname"),
         F.format_string("(%.6f, %.6f, %.2f)", "dr", "dc", "dz")
         .alias("diagnostics_image_original_spacing"),
         F.format_string("(%d, %d, %d)", "_rows", "_cols", "_depth")

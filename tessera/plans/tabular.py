@@ -84,14 +84,24 @@ def clinical_feature_columns(vocab: list[tuple[str, str]]) -> list[str]:
 
 def clinical_feature_ingest(spark: SparkSession, tables_dir: str, event_time: float | None = None,
                             store_root: str | None = None) -> DataFrame:
-    """Clean and one-hot encode the export, save the vocabulary and append to the store."""
+    """Clean and one-hot encode the export and append it to the feature table.
+
+    The first run saves its vocabulary beside the table; later runs encode with it, so a value that
+    is new gives zeros and one that is gone keeps its column.
+    """
     t = _now() if event_time is None else float(event_time)
-    encoded, _, vocab_table = clinical_encoded(TableFolder(spark, tables_dir))
-    batch = encoded.withColumn("eventtime", F.lit(t))
+    tables = TableFolder(spark, tables_dir)
     root = store_root or new_work_path(spark, "feature-store")
     table = FeatureTable(spark, root, CLINICAL_TABLE)
+    saved = f"{table.path}/_vocabulary"
+    if table.definition() is None:
+        encoded, _, vocab_table = clinical_encoded(tables)
+        vocab_table.write.mode("overwrite").parquet(saved)
+    else:
+        vocab = C.collect_vocabulary(spark.read.parquet(saved))
+        encoded = C.encode(C.drop_not_collected(C.cohort(tables.table("clinical"))), vocab)
+    batch = encoded.withColumn("eventtime", F.lit(t))
     table.create_if_absent(batch, "case_id", "eventtime")
-    vocab_table.write.mode("overwrite").parquet(f"{table.path}/_vocabulary")
     invoked = table.append(batch)
     return table.batch(invoked).drop("write_time", "api_invocation_time", "is_deleted")
 
@@ -117,7 +127,7 @@ def clinical_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clinical_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store names of the clinical header and their collisions."""
-    return C.column_names(spark, TableFolder(spark, tables_dir).table("clinical").columns)
+    return C.column_names(spark, TableFolder(spark, tables_dir).stored_columns("clinical"))
 
 
 def clinical_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,8 +88,8 @@ DECLARED = {
 class TableFolder:
     """A folder holding one ``<name>.parquet`` per table.
 
-    Tables with a declared schema are read with it, so a drifted file fails
-    at scan time instead of deep inside a job; the imaging feature history is
+    Tables with a declared schema are read with it; a column that the stored
+    table lacks raises at once and is named.  The imaging feature history is
     read as stored because its feature columns are data-defined.
     """
 
@@ -100,9 +100,16 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stored_columns(self, name: str) -> list[str]:
+        """The columns that the stored table really has, in order."""
+        return self.spark.read.parquet(self.path(name)).columns
+
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read
         schema = DECLARED.get(name)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        stored = self.stored_columns(name)
+        missing = [c for c in schema.names if c not in stored]
+        if missing:
+            raise ValueError(f"table {name} lacks the columns {missing}")
+        return self.spark.read.schema(schema).parquet(self.path(name))

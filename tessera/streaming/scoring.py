@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.operators.dataset import KEY
 from tessera.operators.modelling.model import Artefacts
 from tessera.session import new_work_path
-from tessera.sources.tables import SCORE_REQUEST_SCHEMA
+from tessera.sources.tables import SCORE_REQUEST_SCHEMA, TableFolder
 
 ANSWER_COLUMNS = ["request_id", "case_id", "requested_at", "status", "probability", "prediction"]
 
@@ -30,19 +30,24 @@ def clean_id(col: F.Column) -> F.Column:
     return F.when(t != "", t)
 
 
-def _answered(spark: SparkSession, path: str) -> DataFrame | None:
+def _answered(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Requests that other batches have answered."""
     try:
-        return spark.read.parquet(path).select("request_id")
+        return spark.read.parquet(path).where(F.col("batch_id") != batch_id).select("request_id")
     except AnalysisException:
         return None
 
 
 def answer_batch(requests: DataFrame, features: DataFrame, artefacts: Artefacts,
-                 out_root: str) -> None:
-    """Answer one micro-batch of requests exactly once into ``out_root``."""
+                 out_root: str, batch_id: int = 0) -> None:
+    """Answer one micro-batch of requests exactly once into ``out_root``.
+
+    Each batch owns a folder ``batch_id=<n>`` of answers and one of quarantined requests.  A batch
+    that is run again after a stop replaces both, so nothing is lost or repeated.
+    """
     spark = requests.sparkSession
     reqs = requests.dropDuplicates(["request_id"])
-    done = _answered(spark, f"{out_root}/answers")
+    done = _answered(spark, f"{out_root}/answers", batch_id)
     if done is not None:
         reqs = reqs.join(done, "request_id", "left_anti")
     cleaned = reqs.select("request_id", clean_id(F.col("case_id")).alias("case_id"), "requested_at")
@@ -56,8 +61,8 @@ def answer_batch(requests: DataFrame, features: DataFrame, artefacts: Artefacts,
         "request_id", "case_id", "requested_at", status.alias("status"),
         F.when(F.col("_known"), F.col("probability")).alias("probability"),
         F.when(F.col("_known"), F.col("prediction")).cast("int").alias("prediction")).persist()
-    out.where(F.col("status") == "invalid").write.mode("append").parquet(f"{out_root}/quarantine")
-    out.write.mode("append").parquet(f"{out_root}/answers")
+    out.where(F.col("status") == "invalid").write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
+    out.write.mode("overwrite").parquet(f"{out_root}/answers/batch_id={batch_id}")
     out.unpersist()
 
 
@@ -70,7 +75,7 @@ def start_scoring(spark: SparkSession, source_dir: str, features: DataFrame, art
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(source_dir)
     writer = stream.writeStream.foreachBatch(
-        lambda df, _: answer_batch(df, features, artefacts, out_root)) \
+        lambda df, batch_id: answer_batch(df, features, artefacts, out_root, batch_id)) \
         .option("checkpointLocation", f"{out_root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="10 seconds")
@@ -86,7 +91,7 @@ def stream_scoring(spark: SparkSession, tables_dir: str, folder: str | None = No
     artefacts = Artefacts.load(spark, folder)
     out_root = out_root or new_work_path(spark, "score-stream")
     features = multimodal_dataset(spark, tables_dir).checkpoint()
-    q = start_scoring(spark, tables_dir, features, artefacts, out_root,
-                      file_glob="score_requests*.parquet")
+    # A pattern, because a stream takes a single file by no other name; it fits a folder too.
+    q = start_scoring(spark, TableFolder(spark, tables_dir).path("score_requests") + "*", features, artefacts, out_root)
     q.awaitTermination()
     return spark.read.parquet(f"{out_root}/answers").select(*ANSWER_COLUMNS)
