@@ -32,7 +32,7 @@ _NEGLIGIBLE = -37.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
 _BYTE_COST = -14.0
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 
 
 @dataclass
