@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import shared_dir
 
-# Rows a side may hold and still be broadcast; beyond it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes a side may hold and still be broadcast; beyond it the choice is Spark's.
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -20,23 +21,34 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputation from the raw tables.
     """
     shared_dir(df.sparkSession)
-    # Writing a checkpoint evaluates its input a second time unless it is cached.
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+def _bytes(field: T.StructField) -> F.Column:
+    """About how many bytes a value takes: its text or elements, plus a word for itself."""
+    c, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(c)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StringType):
+        size = F.octet_length(F.array_join(c, "")) + 16 * F.size(c)
+    elif isinstance(kind, T.ArrayType):
+        size = 8 * F.size(c)
+    else:
+        return F.lit(8)
+    return F.coalesce(size, F.lit(0)) + 8
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
                        cut_lineage: bool = True) -> DataFrame:
-    """Hint a broadcast only after counting the side; otherwise leave the choice to Spark.
+    """Hint a broadcast only after measuring the side's bytes; otherwise leave the choice to Spark.
 
-    The side is materialised before it is counted, so the join reuses the
+    The side is materialised before it is measured, so the join reuses the
     measured rows instead of recomputing the plan that produced them; pass
     ``cut_lineage=False`` for a side that is already a cheap projection of a
     materialised table.
     """
     if cut_lineage:
         df = materialize(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = sum((_bytes(f) for f in df.schema.fields), F.lit(0)).cast("long")
+    held = df.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(df) if held <= max_bytes else df

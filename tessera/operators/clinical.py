@@ -69,10 +69,9 @@ def reject_reason(clinical: DataFrame) -> DataFrame:
     return clinical.withColumn("reason", reason)
 
 
-def rejects(clinical: DataFrame) -> DataFrame:
+def count_rejects(rejected: DataFrame) -> DataFrame:
     """Quarantine summary: rows left out per ``case_id`` and first reason."""
-    return (reject_reason(clinical).where(F.col("reason").isNotNull())
-            .groupBy(KEY, "reason").agg(F.count(F.lit(1)).alias("n")))
+    return rejected.groupBy(KEY, "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _long(df: DataFrame, columns: list[str]) -> DataFrame:

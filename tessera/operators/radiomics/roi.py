@@ -28,6 +28,8 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
     the slice list without arrays prunes the pixel scan, each pixel row is
     reduced to its statistics, and only slices that hold ROI keep their pixels
     for a join keyed by (subject, k).
+
+    An index beyond a slice's pixels gives NULL; see ``short_subjects``.
     """
     frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask")
     keys = broadcast_if_small(slices.select("subject", "seg_path", "k"), cut_lineage=False)
@@ -45,7 +47,7 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
     stats = [F.size("pixels").cast("long").alias("n_pix"),
              F.aggregate("pixels", F.lit(0).cast("long"), lambda acc, x: acc + x).alias("pix_sum"),
              F.array_min("pixels").alias("pix_min"), F.array_max("pixels").alias("pix_max")]
-    roi_val = F.transform(roi_idx, lambda i: F.element_at("pixels", i + 1)).alias("roi_val")
+    roi_val = F.transform(roi_idx, lambda i: F.get("pixels", i)).alias("roi_val")
     if size.n <= MAX_BROADCAST_SLICES and size.cells <= MAX_BROADCAST_ROI_CELLS:
         pix = ct_pixels.select("path", "pixels").join(F.broadcast(meta), "path")
         return pix.select(*keep, *stats, roi_idx.alias("roi_idx"), roi_val)
@@ -57,6 +59,12 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
         *keep, "n_pix", "pix_sum", "pix_min", "pix_max", roi_idx.alias("roi_idx"), roi_val)
 
 
+def short_subjects(rs: DataFrame) -> DataFrame:
+    """Subjects with a slice that holds fewer pixels than its header states, and how many such slices."""
+    return rs.where(~F.coalesce(F.col("n_pix") >= F.col("rows") * F.col("cols"), F.lit(False))) \
+        .groupBy("subject").agg(F.count(F.lit(1)).alias("n_slices"))
+
+
 def roi_voxels(rs: DataFrame) -> DataFrame:
     """One row per ROI voxel with its grey level ``floor(x/25) - floor(min/25) + 1``.
 

@@ -42,12 +42,20 @@ def neighbour_pairs(voxels: DataFrame) -> DataFrame:
                                   "bk", "br", "bc", "lb")
 
 
+def pair_ends(pairs: DataFrame) -> DataFrame:
+    """Both voxels of every pair with their own level and the other's (``nb``), from one read of the pairs."""
+    first = F.struct("k", "r", "c", F.col("la").alias("level"), F.col("lb").alias("nb"))
+    second = F.struct(F.col("bk").alias("k"), F.col("br").alias("r"), F.col("bc").alias("c"),
+                      F.col("lb").alias("level"), F.col("la").alias("nb"))
+    return pairs.select("subject", F.explode(F.array(first, second)).alias("v")).select("subject", "v.*")
+
+
 def glcm_counts(pairs: DataFrame) -> DataFrame:
     """Symmetric co-occurrence counts per subject, direction and level pair."""
     one = pairs.groupBy("subject", *DIR_COLS, "la", "lb").agg(F.count(F.lit(1)).alias("n"))
-    both = one.select("subject", *DIR_COLS, F.col("la").alias("i"), F.col("lb").alias("j"), "n") \
-        .unionByName(one.select("subject", *DIR_COLS, F.col("lb").alias("i"),
-                                F.col("la").alias("j"), "n"))
+    ways = F.explode(F.array(F.struct(F.col("la").alias("i"), F.col("lb").alias("j")),
+                             F.struct(F.col("lb").alias("i"), F.col("la").alias("j"))))
+    both = one.select("subject", *DIR_COLS, "n", ways.alias("w")).select("subject", *DIR_COLS, "w.i", "w.j", "n")
     return both.groupBy("subject", *DIR_COLS, "i", "j").agg(F.sum("n").alias("n")) \
         .select("subject", *[F.col(c).cast("int") for c in DIR_COLS], "i", "j",
                 F.col("n").cast("long"))
@@ -78,28 +86,21 @@ def glrlm_runs(voxels: DataFrame) -> DataFrame:
 
 def dependence(voxels: DataFrame, pairs: DataFrame) -> DataFrame:
     """Voxels per subject, level and dependence size (1 + same-level neighbours)."""
-    same = pairs.where(F.col("la") == F.col("lb"))
-    ends = same.select("subject", "k", "r", "c").unionByName(
-        same.select("subject", F.col("bk").alias("k"), F.col("br").alias("r"), F.col("bc").alias("c")))
-    deg = ends.groupBy("subject", "k", "r", "c").agg(F.count(F.lit(1)).alias("m"))
-    v = voxels.select("subject", "k", "r", "c", "level").join(deg, ["subject", "k", "r", "c"], "left")
-    return v.groupBy("subject", F.col("level").alias("i"),
-                     (F.coalesce("m", F.lit(0)) + 1).cast("int").alias("j")) \
+    voxel = ["subject", "k", "r", "c", "level"]
+    same = pair_ends(pairs.where(F.col("la") == F.col("lb"))).select(*voxel)
+    # every voxel once for itself and once per equal neighbour
+    size = voxels.select(*voxel).unionByName(same).groupBy(*voxel).agg(F.count(F.lit(1)).alias("j"))
+    return size.groupBy("subject", F.col("level").alias("i"), F.col("j").cast("int").alias("j")) \
         .agg(F.count(F.lit(1)).alias("n")).select("subject", F.col("i").cast("int"), "j", "n")
 
 
 def ngtdm_table(voxels: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per subject and level: counted voxels, their share and summed |level - neighbour mean|."""
-    ends = pairs.select("subject", "k", "r", "c", F.col("la").alias("level"),
-                        F.col("lb").alias("nb")).unionByName(
-        pairs.select("subject", F.col("bk").alias("k"), F.col("br").alias("r"),
-                     F.col("bc").alias("c"), F.col("lb").alias("level"), F.col("la").alias("nb")))
-    per_voxel = ends.groupBy("subject", "k", "r", "c", "level").agg(F.avg("nb").alias("A"))
+    per_voxel = pair_ends(pairs).groupBy("subject", "k", "r", "c", "level").agg(F.avg("nb").alias("A"))
     per_level = per_voxel.groupBy("subject", F.col("level").alias("i")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.abs(F.col("level") - F.col("A"))).alias("s"))
-    tot = per_level.groupBy("subject").agg(F.sum("n").alias("_t"))
-    return per_level.join(tot, "subject").select(
-        "subject", F.col("i").cast("int"), "n", (F.col("n") / F.col("_t")).alias("p"), "s")
+    total = F.sum("n").over(Window.partitionBy("subject"))
+    return per_level.select("subject", F.col("i").cast("int"), "n", (F.col("n") / total).alias("p"), "s")
 
 
 def _pack(k, r, c):
@@ -190,22 +191,22 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels
 
 
-def size_zones(spark: SparkSession, voxels: DataFrame, pairs: DataFrame) -> DataFrame:
+def size_zones(spark: SparkSession, voxels: DataFrame) -> DataFrame:
     """Zones of 26-connected equal-level voxels, counted per subject, level and size.
 
     Two stages: components inside each slice (bounded groups, numpy), then
-    the slice components are joined across neighbouring slices through the
-    equal-level neighbour pairs with ``dk = 1`` and merged by distributed
-    label propagation over that much smaller graph.  No size cap.
+    each labelled voxel meets its equals among the nine neighbours in the next
+    slice, and the linked components are merged by distributed label
+    propagation over that much smaller graph.  No size cap.
     """
     shared_dir(spark)
     sc = slice_components(voxels).checkpoint()
     sizes = sc.groupBy("subject", "level", "comp").agg(F.count(F.lit(1)).alias("size"))
-    cross = pairs.where((F.col("dk") != 0) & (F.col("la") == F.col("lb")))
-    a = sc.select("subject", "k", "r", "c", F.col("comp").alias("ca"))
-    b = sc.select("subject", F.col("k").alias("bk"), F.col("r").alias("br"),
-                  F.col("c").alias("bc"), F.col("comp").alias("cb"))
-    links = cross.join(a, ["subject", "k", "r", "c"]).join(b, ["subject", "bk", "br", "bc"]) \
+    above = F.explode(F.array(*[F.struct((F.col("r") + a).alias("r"), (F.col("c") + b).alias("c"))
+                                for a in (-1, 0, 1) for b in (-1, 0, 1)]))
+    reach = sc.select("subject", "level", (F.col("k") + 1).alias("k"), F.col("comp").alias("ca"), above.alias("to")) \
+        .select("subject", "level", "k", "to.r", "to.c", "ca")
+    links = reach.join(sc.withColumnRenamed("comp", "cb"), ["subject", "level", "k", "r", "c"]) \
         .select("subject", "ca", "cb").distinct()
     edges = links.select("subject", F.col("ca").alias("src"), F.col("cb").alias("dst")).unionByName(
         links.select("subject", F.col("cb").alias("src"), F.col("ca").alias("dst"))).checkpoint()

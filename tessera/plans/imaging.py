@@ -119,7 +119,7 @@ def imaging_feature_ingest(spark: SparkSession, tables_dir: str, subject: str |
     Runs for one named subject or the whole roster.  Subjects that already
     have a live record in the imaging feature table are skipped, so a rerun
     after a stop only does what is left.  Subject-level problems become
-    statuses (no_input, no_valid_study, empty_mask) and never stop the
+    statuses (no_input, no_valid_study, empty_mask, truncated_pixels) and never stop the
     others.  Returns one row per roster subject.
     """
     import time
@@ -156,4 +156,8 @@ def imaging_feature_ingest(spark: SparkSession, tables_dir: str, subject: str |
                         *[c for c in wide.columns if c != "subject"])
     table.create_if_absent(batch, "subject", "eventtime")
     table.append(batch)
+    if x.set_aside is not None:
+        outcomes = outcomes.join(x.set_aside.withColumn("_short", F.lit(True)), "subject", "left").withColumn(
+            "status", F.when(F.col("_short") & (F.col("status") == "ok"), "truncated_pixels").otherwise(F.col("status"))) \
+            .withColumn("roi_voxels", F.when(F.col("status") != "truncated_pixels", F.col("roi_voxels")))
     return outcomes.select("subject", "status", "study_uid", "depth", "roi_voxels")

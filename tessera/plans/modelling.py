@@ -20,7 +20,8 @@ from tessera.operators.modelling.model import Artefacts, fit_trees, with_feature
 from tessera.operators.modelling.scaling import SCALER_SCHEMA, fit_scaler, scaler_stats, \
     standardised_array
 from tessera.operators.modelling.split import stratified_split as split_rows
-from tessera.plans.tabular import clinical_encoded, clinical_feature_columns, genomic_rows
+from tessera.plans.tabular import clinical_feature_columns, clinical_vocabulary, encoded_with, \
+    genomic_rows
 from tessera.session import new_work_path
 from tessera.sources.tables import TableFolder
 
@@ -28,10 +29,15 @@ TOP_FEATURES = 30        # features listed for a correlation circle
 IMPORTANCE_COMPONENTS = 20
 
 
-def multimodal_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Genomic rows left-joined to clinical rows and current imaging records (chained key)."""
+def multimodal_dataset(spark: SparkSession, tables_dir: str,
+                       vocabulary: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Genomic rows left-joined to clinical rows and current imaging records (chained key).
+
+    Scoring passes the ``vocabulary`` saved with its model; without one it is fitted on the export.
+    """
     t = TableFolder(spark, tables_dir)
-    encoded, vocab, _ = clinical_encoded(t)
+    vocab = clinical_vocabulary(t) if vocabulary is None else vocabulary
+    encoded = encoded_with(t, vocab)
     imaging = live_records(t.table("imaging_store"), "subject")
     return build_dataset("multimodal", genomic_rows(t), encoded, imaging,
                          clinical_features=clinical_feature_columns(vocab),
@@ -76,11 +82,13 @@ class Fit:
     manifest: list
     pca: object
     signs: list
+    vocabulary: list[tuple[str, str]]
 
 
 def fit_projection(spark: SparkSession, tables_dir: str, seed: int = 0) -> Fit:
     """Split, standardisation and PCA; the dataset is persisted for the stages that follow."""
-    ds = multimodal_dataset(spark, tables_dir).persist()
+    vocabulary = clinical_vocabulary(TableFolder(spark, tables_dir))
+    ds = multimodal_dataset(spark, tables_dir, vocabulary).persist()
     features = feature_names(ds)
     labelled = ds.where(F.col(LABEL).isNotNull()).select(KEY, F.col(LABEL).alias("label"))
     split = split_rows(labelled, KEY, "label", seed).persist()
@@ -94,7 +102,7 @@ def fit_projection(spark: SparkSession, tables_dir: str, seed: int = 0) -> Fit:
     projection = PC.projection_table(spark, comps, features, k).collect()
     manifest = build_manifest(spark, ds).collect()
     return Fit(ds, split, features, scaler, comps, variance, k, projection, manifest, model,
-               PC.orientation(model, comps, k))
+               PC.orientation(model, comps, k), vocabulary)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
@@ -180,18 +188,19 @@ class Trained:
 
 def train_model(spark: SparkSession, tables_dir: str, folder: str | None = None,
                 seed: int = 0) -> Trained:
-    """Fit everything on the training split, save the artefacts and test predictions."""
+    """Fit everything on the training split, save the artefacts and test predictions in a new ``folder``."""
     folder = folder or new_work_path(spark, "survival-model")
     f = fit_projection(spark, tables_dir, seed)
     scores = _scores(f).persist()
     n_train = f.split.where("split = 'train'").count()
     model = fit_trees(scores.where("split = 'train'"), n_train, seed)
     art = Artefacts(f.manifest, f.scaler, f.projection,
-                    PC.variance_table(spark, f.variance, f.k).collect(), f.signs, f.pca, model)
+                    PC.variance_table(spark, f.variance, f.k).collect(), f.signs, f.pca, model,
+                    f.vocabulary)
     art.save(spark, folder)
-    f.split.write.mode("overwrite").parquet(f"{folder}/split")
+    f.split.write.parquet(f"{folder}/split")
     test = f.dataset.join(f.split.where("split = 'test'").select(KEY, "label"), KEY)
-    art.score(test, [KEY, "label"]).write.mode("overwrite").parquet(f"{folder}/test_predictions")
+    art.score(test, [KEY, "label"]).write.parquet(f"{folder}/test_predictions")
     return Trained(f, art, scores, folder)
 
 
@@ -224,12 +233,27 @@ def gbt_training_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_curve(train_model(spark, tables_dir))
 
 
+def differing_scores(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows scored by either side, and those whose probability or class differ."""
+    both = a.select(KEY, F.col("probability").alias("p1"), F.col("prediction").alias("c1")).join(
+        b.select(KEY, F.col("probability").alias("p2"), F.col("prediction").alias("c2")), KEY, "full")
+    same = F.col("p1").eqNullSafe(F.col("p2")) & F.col("c1").eqNullSafe(F.col("c2"))
+    return both.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(~same).alias("n_mismatch"))
+
+
 def train_evaluate_model(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Split, standardise, project, train and report held-out metrics in one row."""
+    """Split, standardise, project, train and report held-out metrics in one row.
+
+    The saved model is loaded again and must score the test rows exactly as the trained one did.
+    """
     t = train_model(spark, tables_dir, folder)
-    training_curve(t).write.mode("overwrite").parquet(f"{t.folder}/training_curve")
+    training_curve(t).write.parquet(f"{t.folder}/training_curve")
     export_training_files(t, f"{t.folder}/export")
     preds = spark.read.parquet(f"{t.folder}/test_predictions")
+    again = Artefacts.load(spark, t.folder).score(t.fit.dataset.join(preds.select(KEY), KEY, "left_semi"))
+    differing = differing_scores(preds, again).first()
+    if differing.n_mismatch:
+        raise RuntimeError(f"the reloaded model scores {differing.n_mismatch} of {differing.n_rows} test rows differently")
     m = M.classification_metrics(preds)
     sizes = t.fit.split.agg(*[F.count_if(F.col("split") == s).alias(f"n_{s}")
                               for s in ("train", "validation", "test")])
@@ -245,9 +269,9 @@ def batch_scoring(spark: SparkSession, tables_dir: str, folder: str | None = Non
     if folder is None:
         folder = train_model(spark, tables_dir).folder
     art = Artefacts.load(spark, folder)
-    scored = art.score(multimodal_dataset(spark, tables_dir))
-    out_path = out_path or f"{folder}/batch_predictions"
-    scored.write.mode("overwrite").parquet(out_path)
+    scored = art.score(multimodal_dataset(spark, tables_dir, art.vocabulary))
+    out_path = out_path or new_work_path(spark, "batch-predictions")
+    scored.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -260,15 +284,11 @@ def model_artifact_roundtrip(spark: SparkSession, tables_dir: str, folder: str |
         ok = True
     except Exception:
         loaded, ok = None, False
-    a = t.artefacts.score(ds).select(KEY, F.col("probability").alias("p1"), F.col("prediction").alias("c1"))
+    a = t.artefacts.score(ds)
     if loaded is None:
         return a.agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.lit(1)).alias("n_mismatch")) \
             .select("n_rows", "n_mismatch", F.lit(False).alias("loaded"))
-    b = loaded.score(ds).select(KEY, F.col("probability").alias("p2"), F.col("prediction").alias("c2"))
-    j = a.join(b, KEY, "full")
-    return j.agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(~F.col("p1").eqNullSafe(F.col("p2")) | ~F.col("c1").eqNullSafe(F.col("c2")))
-                 .alias("n_mismatch")).select("n_rows", "n_mismatch", F.lit(ok).alias("loaded"))
+    return differing_scores(a, loaded.score(ds)).withColumn("loaded", F.lit(ok))
 
 
 def export_training_files(t: Trained, out: str) -> DataFrame:
@@ -281,10 +301,10 @@ def export_training_files(t: Trained, out: str) -> DataFrame:
             F.col("label").cast("int").alias("label"),
             *[F.col("scores")[j].alias(f"pc{j}") for j in range(k)])
         path = f"{out}/{split}"
-        s.write.mode("overwrite").option("header", False).csv(path)
+        s.write.option("header", False).csv(path)
         rows.append((split, spark.read.csv(path).count(), k + 1))
     ds = t.fit.dataset.orderBy(F.asc_nulls_last(KEY))
-    ds.write.mode("overwrite").option("header", True).csv(f"{out}/dataset")
+    ds.write.option("header", True).csv(f"{out}/dataset")
     rows.append(("dataset", spark.read.option("header", True).csv(f"{out}/dataset").count(),
                  len(ds.columns)))
     return spark.createDataFrame(rows, "output string, n_rows long, n_columns int")

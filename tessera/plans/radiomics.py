@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,14 @@ SHAPE_SURFACE_FEATURES = ["MeshVolume", "SurfaceArea", "SurfaceVolumeRatio", "Sp
                           "Maximum2DDiameterColumn", "Maximum2DDiameterRow"]
 
 
+_log = logging.getLogger(__name__)
+
+
 class RoiInputs:
-    """The accepted slices, per-slice ROI index lists and the ROI voxel table of one run."""
+    """The accepted slices, per-slice ROI index lists and the ROI voxel table of one run.
+
+    A subject with a truncated slice is set aside as a whole and logged; the others go on.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, persist: bool = False,
                  subjects: list[str] | None = None, skip: DataFrame | None = None):
@@ -36,6 +44,15 @@ class RoiInputs:
         self.slices = S.accepted_slices(headers, frames)
         # per-slice ROI lists feed the voxels, the diagnostics and the spacing
         self.rs = R.roi_slices(self.slices, pixels, frames).persist()
+        short = R.short_subjects(self.rs)
+        self.set_aside = None
+        examples = short.limit(20).collect()
+        if examples:
+            _log.warning("subjects set aside for truncated slices, among them: %s",
+                         ", ".join(f"{r.subject} ({r.n_slices} slices)" for r in examples))
+            self.set_aside = short.select("subject")
+            self.rs = self.rs.join(short, "subject", "left_anti")
+            self.slices = self.slices.join(short, "subject", "left_anti")
         self.voxels = R.roi_voxels(self.rs)
         if persist:
             self.voxels = self.voxels.persist()
@@ -102,13 +119,13 @@ def glrlm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def glszm_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected equal-level zones per subject, level and size."""
     x = RoiInputs(spark, tables_dir, persist=True)
-    return TX.size_zones(spark, x.voxels, x.pairs)
+    return TX.size_zones(spark, x.voxels)
 
 
 def glszm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16 size-zone features per subject."""
     x = RoiInputs(spark, tables_dir, persist=True)
-    return TF.glszm_features(TX.size_zones(spark, x.voxels, x.pairs), x.voxels)
+    return TF.glszm_features(TX.size_zones(spark, x.voxels), x.voxels)
 
 
 def gldm_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +187,7 @@ def wide_features(x: RoiInputs, volume_prefix: str = "volumes",
         surface_features(x),
         TF.glcm_features(TX.glcm_counts(pairs)),
         TF.glrlm_features(TX.glrlm_runs(voxels), voxels),
-        TF.glszm_features(TX.size_zones(spark, voxels, pairs), voxels),
+        TF.glszm_features(TX.size_zones(spark, voxels), voxels),
         TF.gldm_features(TX.dependence(voxels, pairs), voxels),
         TF.ngtdm_features(TX.ngtdm_table(voxels, pairs)),
     ]

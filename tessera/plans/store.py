@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import feature_history as H
+from tessera.session import new_work_path
 from tessera.sources.feature_store import definitions
 from tessera.sources.tables import TableFolder
 
@@ -32,13 +33,15 @@ def feature_readiness(spark: SparkSession, tables_dir: str, expected: int = 123)
 
 def imaging_resume_pending(spark: SparkSession, tables_dir: str,
                            out_path: str | None = None) -> DataFrame:
-    """Roster subjects with imaging files but no live imaging record; optionally written out."""
+    """Write the roster subjects with imaging files but no live imaging record, for the next imaging run.
+
+    ``out_path`` is a new table; by default one under the shared folder.
+    """
     t = TableFolder(spark, tables_dir)
     pending = H.resume_pending(t.table("roster"), t.table("dicom_headers"), t.table("imaging_store"))
-    if out_path:
-        pending.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return pending
+    out_path = out_path or new_work_path(spark, "imaging-pending")
+    pending.write.parquet(out_path)
+    return spark.read.schema(pending.schema).parquet(out_path)
 
 
 def modality_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

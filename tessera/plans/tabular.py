@@ -76,6 +76,16 @@ def clinical_encoded(tables: TableFolder) -> tuple[DataFrame, list[tuple[str, st
     return C.encode(C.drop_not_collected(rows), vocab), vocab, vocab_table
 
 
+def clinical_vocabulary(tables: TableFolder) -> list[tuple[str, str]]:
+    """The one-hot vocabulary pairs of the export at hand."""
+    return C.collect_vocabulary(C.fit_vocabulary(C.cohort(tables.table("clinical"))))
+
+
+def encoded_with(tables: TableFolder, vocab: list[tuple[str, str]]) -> DataFrame:
+    """Clinical rows encoded with a vocabulary fitted earlier: new values give zeros, vanished ones keep their column."""
+    return C.encode(C.drop_not_collected(C.cohort(tables.table("clinical"))), vocab)
+
+
 def clinical_feature_columns(vocab: list[tuple[str, str]]) -> list[str]:
     from tessera.functions.names import indicator_name
     return [indicator_name(c, v) for c, v in vocab] + \
@@ -95,11 +105,9 @@ def clinical_feature_ingest(spark: SparkSession, tables_dir: str, event_time: fl
     table = FeatureTable(spark, root, CLINICAL_TABLE)
     saved = f"{table.path}/_vocabulary"
     if table.definition() is None:
-        encoded, _, vocab_table = clinical_encoded(tables)
-        vocab_table.write.mode("overwrite").parquet(saved)
-    else:
-        vocab = C.collect_vocabulary(spark.read.parquet(saved))
-        encoded = C.encode(C.drop_not_collected(C.cohort(tables.table("clinical"))), vocab)
+        # A vocabulary left by a run that stopped here stays in use.
+        C.fit_vocabulary(C.cohort(tables.table("clinical"))).write.mode("ignore").parquet(saved)
+    encoded = encoded_with(tables, C.collect_vocabulary(spark.read.parquet(saved)))
     batch = encoded.withColumn("eventtime", F.lit(t))
     table.create_if_absent(batch, "case_id", "eventtime")
     invoked = table.append(batch)
@@ -130,12 +138,12 @@ def clinical_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.column_names(spark, TableFolder(spark, tables_dir).stored_columns("clinical"))
 
 
-def clinical_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clinical records the clinical job leaves out, with the reason."""
-    return C.rejects(TableFolder(spark, tables_dir).table("clinical"))
-
+def clinical_rejects(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the raw clinical rows that the clinical job leaves out, with the reason, and count them.
 
-def write_clinical_quarantine(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Write the rejected raw rows with their reason to a quarantine table."""
-    rows = C.reject_reason(TableFolder(spark, tables_dir).table("clinical"))
-    rows.where(F.col("reason").isNotNull()).write.mode("append").parquet(out_path)
+    ``out_path`` is a new quarantine table; by default one under the shared folder.
+    """
+    out_path = out_path or new_work_path(spark, "clinical-quarantine")
+    rows = C.reject_reason(TableFolder(spark, tables_dir).table("clinical")).where(F.col("reason").isNotNull())
+    rows.write.parquet(out_path)
+    return C.count_rejects(spark.read.schema(rows.schema).parquet(out_path))

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from tessera.functions.joins import broadcast_if_small
 from tessera.sources.tables import CLINICAL_COLUMNS, EXPRESSION_SCHEMA
 
-# Matrix files whose header rows may be broadcast to the rows of their genes.
-MAX_BROADCAST_FILES = 100_000
-
 
 def export_column_name(header: str) -> str:
     """Lower-case, each run of characters other than letters and digits one ``_``, none at the ends."""
@@ -59,7 +56,7 @@ def read_expression_matrices(spark: SparkSession, path: str, index_name: str = "
         .where(F.size("f") > 1)
     head = lines.where(F.col("f")[0] == index_name).select("_file", F.col("f").alias("_names"))
     body = lines.where(F.col("f")[0] != index_name)
-    cells = body.join(broadcast_if_small(head, MAX_BROADCAST_FILES), "_file").select(
+    cells = body.join(broadcast_if_small(head), "_file").select(
         "source", F.col("f")[0].alias("gene"),
         F.explode(F.transform(
             F.slice("f", 2, F.size("f") - 1),
@@ -76,11 +73,11 @@ def land_exports(spark: SparkSession, out_dir: str, clinical_csv: str | None = N
     """Write the exports as ``clinical`` / ``expression`` tables of a table folder; return their names."""
     written = []
     if clinical_csv is not None:
-        read_clinical_csv(spark, clinical_csv).write.mode("overwrite") \
+        read_clinical_csv(spark, clinical_csv).write \
             .parquet(f"{out_dir.rstrip('/')}/clinical.parquet")
         written.append("clinical")
     if expression_tsv is not None:
-        read_expression_matrices(spark, expression_tsv).write.mode("overwrite") \
+        read_expression_matrices(spark, expression_tsv).write \
             .parquet(f"{out_dir.rstrip('/')}/expression.parquet")
         written.append("expression")
     return written

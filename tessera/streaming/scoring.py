@@ -90,7 +90,7 @@ def stream_scoring(spark: SparkSession, tables_dir: str, folder: str | None = No
         folder = train_model(spark, tables_dir).folder
     artefacts = Artefacts.load(spark, folder)
     out_root = out_root or new_work_path(spark, "score-stream")
-    features = multimodal_dataset(spark, tables_dir).checkpoint()
+    features = multimodal_dataset(spark, tables_dir, artefacts.vocabulary).checkpoint()
     # A pattern, because a stream takes a single file by no other name; it fits a folder too.
     q = start_scoring(spark, TableFolder(spark, tables_dir).path("score_requests") + "*", features, artefacts, out_root)
     q.awaitTermination()

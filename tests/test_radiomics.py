@@ -64,7 +64,7 @@ def test_runs_hand_case(slice4):
 
 
 def test_zones_hand_case(spark, slice4):
-    zones = TX.size_zones(spark, slice4, TX.neighbour_pairs(slice4)).collect()
+    zones = TX.size_zones(spark, slice4).collect()
     assert sorted((r.i, r.j, r.n) for r in zones) == [(1, 5, 1), (2, 4, 1), (3, 5, 1), (4, 2, 1)]
 
 
@@ -134,7 +134,7 @@ def test_dependence_and_ngtdm_brute_force(roi):
 
 def test_zones_brute_force(spark, roi):
     x, vox = roi
-    zones = TX.size_zones(spark, x.voxels, x.pairs).toPandas()
+    zones = TX.size_zones(spark, x.voxels).toPandas()
     for subject in sorted(vox.subject.unique())[:3]:
         g = _grid(vox, subject)
         seen, want = set(), Counter()

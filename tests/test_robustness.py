@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.radiomics.texture_features import glcm_matrix_features
-from tessera.plans import imaging, tabular
+from tessera.plans import imaging, modelling, radiomics, store, tabular
 from tessera.sources.tables import SCORE_REQUEST_SCHEMA, TableFolder
 
 
@@ -56,3 +56,46 @@ def test_stream_reads_a_table_stored_either_way(spark, sf001, as_folder):
         .foreachBatch(lambda df, _: seen.append(df.count())).trigger(availableNow=True) \
         .option("checkpointLocation", tempfile.mkdtemp(prefix="offsets-")).start().awaitTermination()
     assert sum(seen) == want
+
+
+def test_scoring_uses_the_vocabulary_saved_with_the_model(spark, sf001):
+    model = modelling.train_model(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="export-")
+    for name in ("expression", "imaging_store"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    changed = F.when(F.col("gender") == "Female", "Unheard of").otherwise(F.col("gender"))
+    spark.read.parquet(f"{sf001}/clinical.parquet").withColumn("gender", changed).write.parquet(f"{folder}/clinical.parquet")
+    scored = modelling.batch_scoring(spark, folder, model.folder)
+    assert scored.count() == model.fit.dataset.count()
+    assert scored.where("probability is null").count() == 0
+
+
+def test_truncated_slice_sets_only_its_subject_aside(spark, sf001):
+    whole = {r.subject for r in radiomics.roi_voxels(spark, sf001).select("subject").distinct().collect()}
+    broken = min(whole)
+    folder = tempfile.mkdtemp(prefix="truncated-")
+    for name in ("dicom_headers", "seg_frames"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    pixels = F.when(F.col("subject") == broken, F.slice("pixels", 1, 5)).otherwise(F.col("pixels"))
+    spark.read.parquet(f"{sf001}/ct_pixels.parquet").withColumn("pixels", pixels).write.parquet(f"{folder}/ct_pixels.parquet")
+    left = {r.subject for r in radiomics.roi_voxels(spark, folder).select("subject").distinct().collect()}
+    assert left == whole - {broken}
+
+
+def test_rejected_rows_and_pending_subjects_are_written(spark, sf001):
+    out = tempfile.mkdtemp(prefix="written-")
+    counts = tabular.clinical_rejects(spark, sf001, f"{out}/rejects")
+    rows = spark.read.parquet(f"{out}/rejects")
+    assert rows.count() == counts.agg(F.sum("n")).first()[0] and "weight_lbs" in rows.columns
+    pending = store.imaging_resume_pending(spark, sf001, f"{out}/pending")
+    assert spark.read.parquet(f"{out}/pending").count() == pending.count()
+
+
+def test_texture_tables_join_neighbours_once(spark):
+    from tessera.operators.radiomics import texture
+    voxels = spark.createDataFrame([("S", 0, r, c, 1 + (r + c) % 2) for r in range(3) for c in range(3)],
+                                   "subject string, k int, r int, c int, level int")
+    pairs = texture.neighbour_pairs(voxels)
+    for table in (texture.glcm_counts(pairs), texture.dependence(voxels, pairs), texture.ngtdm_table(voxels, pairs)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join ") == 1
