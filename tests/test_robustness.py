@@ -99,3 +99,17 @@ def test_texture_tables_join_neighbours_once(spark):
     for table in (texture.glcm_counts(pairs), texture.dependence(voxels, pairs), texture.ngtdm_table(voxels, pairs)):
         plan = table._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Join ") == 1
+
+
+def test_ingest_reports_a_truncated_subject_and_keeps_the_others(spark, sf0001):
+    ok = sorted(r.subject for r in imaging.imaging_outcomes(spark, sf0001).where("status = 'ok'").collect())
+    folder = tempfile.mkdtemp(prefix="truncated-")
+    for name in ("roster", "dicom_headers", "seg_frames"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    pixels = F.when(F.col("subject") == ok[0], F.slice("pixels", 1, 5)).otherwise(F.col("pixels"))
+    spark.read.parquet(f"{sf0001}/ct_pixels.parquet").withColumn("pixels", pixels).write.parquet(f"{folder}/ct_pixels.parquet")
+    report = {r.subject: r.status for r in imaging.imaging_feature_ingest(spark, folder, store_root=f"{folder}/store").collect()}
+    assert report[ok[0]] == "truncated_pixels"
+    assert [s for s in sorted(report) if report[s] == "ok"] == ok[1:]
+    stored = spark.read.parquet(f"{folder}/store/imaging-features/records").select("subject").collect()
+    assert sorted(r.subject for r in stored) == ok[1:]
