@@ -9,7 +9,8 @@ Large groups of copies are never paired all with all.  Equal shingle sets count
 text is first compared with one leader of its keys, the same one for most of a group.  In further
 turns keys have other leaders, and a text is compared with the closest of every other group it meets.
 Only texts that are then still apart from others under a shared key
-are compared with the rest of that key, in blocks.
+are compared with the rest of that key, in blocks: signatures first, then the full sets of the texts
+that have a close one.  Blocks return links, never candidate pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bytescan import mix, shingle_hashes, text_slices, word_bounds, word_hashes
@@ -30,9 +31,11 @@ CHUNKS = 8
 CHUNK_SYMBOLS = 5
 MAX_DISTANCE = 2 * CHUNKS - 1
 #: Turns with new leaders; what they leave apart is then compared in full, so any number is exact.
-LEADER_TURNS = 4
-#: Texts of one key that are compared with each other in one go.
+LEADER_TURNS = 2
+#: Texts of one key whose signatures are compared in one go.
 BLOCK_ROWS = 2048
+#: Shingles of one key's texts that are compared in one go.
+BLOCK_SHINGLES = 300_000
 
 _N = CHUNKS * CHUNK_SYMBOLS
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, _N, dtype=np.uint64) | np.uint64(1)
@@ -104,25 +107,70 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["key", "node"])
 
 
-def _close_pairs(key: tuple, table: pa.Table) -> pa.Table:
-    """Compare the texts outside the key's largest component with one block of the key's texts.
+def _shingled(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(_sets(batch.column(1), size))
+            for at in range(0, len(sets), 256):
+                part = sets[at:at + 256]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_node(s) for s in part], pa.int64()),
+                     pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64()))], names=["node", "shingles"])
+    return run
+
+
+def in_blocks(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Deal each key's texts into groups so that every asking text meets every other one once.
 
-    A pair that shares several keys is named under the first of them only.
+    A group holds asking texts and others of about ``limit`` weight each, however many a key has.
+    """
+    asking, held = (F.greatest(F.ceil(F.sum(F.when(side, weight)) / limit), F.lit(1)) for side in (F.col("asks"), ~F.col("asks")))
+    dealt = rows.join(rows.groupBy("key").agg(asking.alias("_asking"), held.alias("_held")), "key")
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("asks"), F.col("_asking")).otherwise(F.col("_held")))
+    across = F.explode(F.sequence(F.lit(0), F.when(F.col("asks"), F.col("_held")).otherwise(F.col("_asking")) - 1))
+    dealt = dealt.select("*", own.alias("_own"), across.alias("_across"))
+    return dealt.select(*rows.columns, F.when(F.col("asks"), F.struct("_own", "_across")).otherwise(
+        F.struct(F.col("_across").alias("_own"), F.col("_own").alias("_across"))).alias("block"))
+
+
+def _close_texts(key: tuple, table: pa.Table) -> pa.Table:
+    """The texts of a block with a close signature in another component.
+
+    Two texts that share several keys count under the first of them only.
     """
     sigs = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(-1, _N)
-    ids, comps = table["node"].to_numpy(), table["component"].to_numpy()
-    asks = table["asks"].to_numpy(zero_copy_only=False)
-    mine = np.flatnonzero(~asks)
-    keys = chunk_keys(sigs)
-    left, right = [], []
+    comps, asks = table["component"].to_numpy(), table["asks"].to_numpy()
+    others, keys = np.flatnonzero(~asks), chunk_keys(sigs)
+    close = np.zeros(len(sigs), dtype=bool)
     for q in np.flatnonzero(asks):
-        near = mine[((sigs[mine] != sigs[q]).sum(axis=1) <= MAX_DISTANCE) & (comps[mine] != comps[q])]
+        near = others[comps[others] != comps[q]]
+        near = near[(sigs[near] != sigs[q]).sum(axis=1) <= MAX_DISTANCE]
         near = near[keys[q, np.argmax(keys[near] == keys[q], axis=1)] == key[0].as_py()]
-        left.append(np.full(len(near), ids[q]))
-        right.append(ids[near])
-    a = np.concatenate(left) if left else np.zeros(0, np.int64)
-    b = np.concatenate(right) if right else np.zeros(0, np.int64)
-    return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
+        close[near] = True
+        close[q] = len(near) > 0
+    return table.select(["key", "node", "component", "asks"]).filter(pa.array(close))
+
+
+def _links(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """A link from each asking text to every other component of the block that has a similar text."""
+        ids, comps, asks = (table[c].to_numpy() for c in ("node", "component", "asks"))
+        shingles = table["shingles"].combine_chunks()
+        sizes = shingles.value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        names, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+        left, right = [], []
+        for q in np.flatnonzero(asks):
+            mine = np.zeros(len(names), dtype=bool)
+            mine[codes[ends[q] - sizes[q]:ends[q]]] = True
+            seen = np.concatenate([[0], np.cumsum(mine[codes])])
+            both = seen[ends] - seen[ends - sizes]
+            similar = np.flatnonzero(~asks & (comps != comps[q]) & (100 * both >= percent * (sizes + sizes[q] - both)))
+            similar = similar[np.unique(comps[similar], return_index=True)[1]]
+            left += [ids[q]] * len(similar)
+            right += ids[similar].tolist()
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+    return run
 
 
 def _similar(size: int, percent: int):
@@ -198,18 +246,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     # Texts still apart under a shared key are compared with all of that key, block by block.
     split = member.groupBy("key", "component").agg(F.count("*").alias("n")) \
-        .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"),
-                            F.sum("n").alias("total")) \
-        .where("parts > 1").select("key", F.col("top.component").alias("largest"),
-                                   F.ceil(F.col("total") / BLOCK_ROWS).cast("int").alias("blocks"))
-    mixed = member.join(split, "key").join(sig, "node")
-    held = mixed.select("key", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
-                        "node", "component", "signature", F.lit(False).alias("asks"))
-    asking = mixed.where("component <> largest").select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        "node", "component", "signature", F.lit(True).alias("asks"))
-    rest = held.union(asking).groupBy("key", "block").applyInArrow(_close_pairs, "a long, b long").distinct()
-    more = confirmed(written(rest.join(asked, ["a", "b"], "left_anti"), "last-pairs"), "last-links")
+        .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")) \
+        .where("parts > 1").select("key", F.col("top.component").alias("largest"))
+    mixed = member.join(split, "key").withColumn("asks", F.explode(F.when(
+        F.col("component") == F.col("largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    close = written(in_blocks(mixed.select("key", "node", "component", "asks"), F.lit(1), BLOCK_ROWS).join(sig, "node")
+                    .groupBy("key", "block").applyInArrow(_close_texts, "key long, node long, component long, asks boolean")
+                    .distinct(), "close-texts")
+    sets = written(whole.join(texts.join(close, "node", "left_semi").select("doc_id"), "doc_id", "left_semi")
+                   .mapInArrow(_shingled(shingle_words), "node long, shingles array<long>")
+                   .dropDuplicates(["node"]), "shingle-sets")
+    sized = close.join(sets.select("node", F.size("shingles").alias("size")), "node")
+    more = written(in_blocks(sized, F.col("size"), BLOCK_SHINGLES).join(sets, "node")
+                   .groupBy("key", "block").applyInArrow(_links(percent), "a long, b long").distinct(), "last-links")
 
     final = connected_components(links.union(more))
     named = texts.select("node", "doc_id").join(final, "node", "left") \
