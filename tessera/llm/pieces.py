@@ -30,6 +30,7 @@ _LITERAL_SPACE = 0x110001
 #: A branch whose share is below e to this power can't win a draw of double precision.
 _NEGLIGIBLE = -37.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_SPREAD = np.uint64(0xBF58476D1CE4E5B9)
 _MASK = (1 << 64) - 1
 _BYTE_COST = -14.0
 _SLICE = 2 << 20
@@ -37,10 +38,13 @@ _SLICE = 2 << 20
 
 @dataclass
 class Pieces:
-    """A vocabulary as sorted hashes by length in code points, plus the bytes that each id stands for."""
+    """A vocabulary as sorted hashes of piece beginnings by length in code points, plus the bytes of each id.
+
+    ``whole`` has the id of each beginning that is a piece itself, else -1.
+    """
 
-    whole: list[tuple[np.ndarray, np.ndarray]]
     begins: list[np.ndarray]
+    whole: list[np.ndarray]
     cost: np.ndarray
     byte_ids: np.ndarray
     data: np.ndarray
@@ -65,8 +69,7 @@ def load_pieces(path: str) -> Pieces:
         scores -= np.log(np.exp(scores[normal]).sum())
     byte_ids = np.zeros(256, dtype=np.int32)
     decoded = [b""] * count
-    by_length: dict[int, list[tuple[int, int]]] = {}
-    begins: dict[int, set[int]] = {}
+    begins: dict[int, dict[int, int]] = {}
     for i in range(count):
         if model.is_byte(i):
             value = int(model.id_to_piece(i)[3:5], 16)
@@ -78,14 +81,12 @@ def load_pieces(path: str) -> Pieces:
         decoded[i] = piece.replace("▁", " ").encode()
         for k, c in enumerate(piece):
             h = (h * int(_BASE) + ord(c) + 1) & _MASK
-            begins.setdefault(k + 1, set()).add(h)
-        by_length.setdefault(len(piece), []).append((h, i))
-    whole = []
-    for n in range(1, max(by_length) + 1):
-        rows = np.array(sorted(by_length.get(n, [])), dtype=np.uint64).reshape(-1, 2)
-        whole.append((rows[:, 0].copy(), rows[:, 1].astype(np.int32)))
+            begins.setdefault(k + 1, {}).setdefault(h, -1)
+        begins[len(piece)][h] = i
+    listed = [sorted(begins[n].items()) for n in sorted(begins)]
     lengths = np.array([len(d) for d in decoded])
-    return Pieces(whole, [np.array(sorted(begins[n]), dtype=np.uint64) for n in range(1, len(whole) + 1)], scores, byte_ids,
+    return Pieces([np.array([h for h, _ in rows], dtype=np.uint64) for rows in listed],
+                  [np.array([i for _, i in rows], dtype=np.int32) for rows in listed], scores, byte_ids,
                   np.frombuffer(b"".join(decoded), dtype=np.uint8), np.concatenate([[0], np.cumsum(lengths)]))
 
 
@@ -94,11 +95,11 @@ class Index:
 
     def __init__(self, listed: np.ndarray):
         self.listed, self.bits = listed, np.zeros(1 << 18, dtype=bool)
-        self.bits[mix(listed) >> np.uint64(46)] = True
+        self.bits[listed * _SPREAD >> np.uint64(46)] = True
 
     def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which values are listed, and where."""
-        maybe = np.flatnonzero(self.bits[mix(values) >> np.uint64(46)])
+        maybe = np.flatnonzero(self.bits[values * _SPREAD >> np.uint64(46)])
         at = np.minimum(np.searchsorted(self.listed, values[maybe]), len(self.listed) - 1)
         real = self.listed[at] == values[maybe]
         return maybe[real], at[real]
@@ -111,7 +112,7 @@ class Lattice:
     their running sum in ``upto``.  A code point that no piece covers becomes its bytes.
     """
 
-    def __init__(self, points: np.ndarray, lengths: np.ndarray, vocabulary: Pieces, begins: list[Index], wholes: list[Index]):
+    def __init__(self, points: np.ndarray, lengths: np.ndarray, vocabulary: Pieces, begins: list[Index]):
         self.node = np.cumsum(lengths + 1) - (lengths + 1)
         nodes = int((lengths + 1).sum())
         word = np.repeat(np.arange(len(lengths)), lengths)
@@ -120,14 +121,15 @@ class Lattice:
         left[source] = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(points))
         h, alive, found = np.zeros(len(points), dtype=np.uint64), np.arange(len(points)), []
         covered = np.zeros(len(points), dtype=bool)
-        for n, (_, ids) in enumerate(vocabulary.whole):
+        for n, ids in enumerate(vocabulary.whole):
             alive = alive[left[source[alive]] > n]
             h[alive] = h[alive] * _BASE + points[alive + n].astype(np.uint64) + np.uint64(1)
-            alive = alive[begins[n].find(h[alive])[0]]
-            hit, at = wholes[n].find(h[alive])
-            found.append((source[alive[hit]], np.full(len(hit), n + 1), ids[at]))
+            hit, at = begins[n].find(h[alive])
+            alive, piece = alive[hit], ids[at]
+            whole = alive[piece >= 0]
+            found.append((source[whole], np.full(len(whole), n + 1), piece[piece >= 0]))
             if n == 0:
-                covered[alive[hit]] = True
+                covered[whole] = True
         bare = np.flatnonzero(~covered)
         real = np.where(points[bare] == _LITERAL_SPACE, SPACE, points[bare])
         found.append((source[bare], np.ones(len(bare), dtype=np.int64), (-1 - real).astype(np.int32)))
@@ -238,11 +240,10 @@ def _segment(lattice: Lattice, words: np.ndarray, first: np.ndarray, seeds: np.n
         full = [np.concatenate([head[r], arcs[begin[r]:begin[r + 1]]]) if len(head[r]) else arcs[begin[r]:begin[r + 1]] for r in active]
         yield active, full, log_p[active], bound[active], None
         # Later samples and the bound on them need no more than the best few of each walk.
-        ranked = np.lexsort((-values, mine[others]))
         cuts = np.searchsorted(mine[others], np.arange(rows + 1))
         going = []
         for path, r in zip(full, active):
-            for i in ranked[cuts[r]:min(cuts[r + 1], cuts[r] + samples - sample)]:
+            for i in cuts[r] + np.argsort(-values[cuts[r]:cuts[r + 1]], kind="stable")[:samples - sample]:
                 step = others[i]
                 pool[r].append((values[i], path, int(step - begin[r]) + len(head[r]), int(word_of[step]), sofar[step], (int(arcs[step]),)))
             if not pool[r]:
@@ -329,12 +330,12 @@ def decode(ids: np.ndarray, vocabulary: Pieces) -> bytes:
 
 def _encoder(vocabulary: Pieces, samples: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begins, wholes = [Index(k) for k in vocabulary.begins], [Index(k) for k, _ in vocabulary.whole]
+        begins = [Index(k) for k in vocabulary.begins]
         for batch in batches:
             seeds = batch.column(batch.num_columns - 2).to_numpy().view(np.uint64)
             for row, data, offsets in text_slices(batch.column(batch.num_columns - 1), _SLICE):
                 points, lengths, words, first = _words(data, offsets)
-                lattice = Lattice(points, lengths, vocabulary, begins, wholes)
+                lattice = Lattice(points, lengths, vocabulary, begins)
                 made, limit = [], np.full(len(offsets) - 1, -np.inf)
                 for active, paths, log_p, value, last in _segment(lattice, words, first, seeds[row:row + len(offsets) - 1], samples):
                     if paths is None:
