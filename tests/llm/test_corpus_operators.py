@@ -44,6 +44,29 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.without_near_duplicates(docs, 2).count() == 11
 
 
+def test_links_in_a_crowd_match_brute_force(spark, monkeypatch):
+    """Made-up copies that drift apart: links near the limit, found with many small blocks for each key."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 900)
+    monkeypatch.setattr(near_duplicates, "LEADER_TURNS", 1)
+    draw, base, texts = np.random.default_rng(5), prose(4, 150).split(), []
+    for i in range(70):
+        words = list(base)
+        for at in draw.choice(len(words), 4 + i % 9, replace=False):
+            words[at] = f"own{i}x{at}"
+        texts.append(" ".join(words))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    least = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    least[i] = least[j] = min(least[i], least[j])
+    assert 1 < len(set(least)) < len(texts)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(least))
+
+
 def test_signatures_within_the_distance_share_a_key():
     draw = np.random.default_rng(5)
     one = draw.integers(0, 256, (200, near_duplicates._N), dtype=np.uint8)
