@@ -14,25 +14,24 @@ from tessera.llm.bytescan import mix, text_slices, word_bounds, word_hashes
 from tessera.llm.tables import read_table, written
 from tessera.session import ship_package
 
-#: Repeated units that follow each other are removed if they hold this many words together.
+#: Shorter repeats, such as a common phrase, stay.
 MIN_WORDS = 40
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _STEP = np.uint64(0xD1342543DE82EF95)
+_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                                    T.StructField("words", T.IntegerType())]))
 
 
-def text_units(data: np.ndarray, offsets: np.ndarray):
-    """Split texts into lines and sentences that hold a word.
+def text_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, hashes: np.ndarray):
+    """Split texts, given by their word bounds and hashes, into lines and sentences that hold a word.
 
-    Returns for all units their first byte, words and digest, and for each text its first unit.  A
-    unit ends at a line break or after a word that ends in a full stop, question or exclamation mark.
+    Returns for all units their first word, words and digest.  A unit ends at a line break or after a
+    word that ends in a full stop, question or exclamation mark.
     """
-    starts, ends, first = word_bounds(data, offsets)
     if not len(starts):
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty, np.zeros(len(offsets), dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     lines = np.concatenate([[0], np.cumsum(data == 10)])
     opens = np.ones(len(starts), dtype=bool)
     opens[1:] = _STOPS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
@@ -41,46 +40,100 @@ def text_units(data: np.ndarray, offsets: np.ndarray):
     words = np.diff(np.append(units, len(starts)))
     place = np.arange(len(starts)) - np.repeat(units, words)
     powers = np.cumprod(np.full(int(words.max()), _STEP, dtype=np.uint64))
-    digests = mix(np.add.reduceat(word_hashes(data, starts, ends) * powers[place], units)).view(np.int64)
-    return starts[units], words, digests, np.searchsorted(units, first)
+    return units, words, mix(np.add.reduceat(hashes * powers[place], units)).view(np.int64)
 
 
-def _list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, data, offsets in text_slices(batch.column(2)):
-            _, words, digests, first = text_units(data, offsets)
-            count = np.diff(first)
-            rows = pa.array(np.repeat(np.arange(row, row + len(count)), count))
-            at = np.arange(len(words)) - np.repeat(first[:-1], count)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at.astype(np.int32)), pa.array(digests)],
-                names=["doc_id", "text_hash", "at", "digest"])
+def text_windows(hashes: np.ndarray, first: np.ndarray, length: int):
+    """All runs of ``length`` words within one text: their first word, digest and anchor.
+
+    The anchor is the least digest of the run's half-length parts.  Equal runs have equal anchors, and
+    neighbouring runs mostly share theirs, so anchors tell cheaply where a text can repeat another.
+    """
+    count = len(hashes) - length + 1
+    if count < 1:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(
+        hashes * np.cumprod(np.full(len(hashes), _STEP, dtype=np.uint64)), dtype=np.uint64)])
+    back = np.cumprod(np.full(len(hashes), _BACK, dtype=np.uint64))
+    digests = lambda size: mix((sums[size:] - sums[:-size]) * back[:len(hashes) - size + 1] + np.uint64(size))
+    parts = digests((length + 1) // 2)
+    anchors = parts[:count].copy()
+    for k in range(1, len(parts) - count + 1):
+        np.minimum(anchors, parts[k:k + count], out=anchors)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = np.flatnonzero(text[:count] == text[length - 1:])
+    return at, digests(length)[at].view(np.int64), anchors[at].view(np.int64)
+
+
+def _list_anchors(length: int):
+    """Each text's anchors, once for each place that they have in it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column(2)):
+                starts, ends, first = word_bounds(data, offsets)
+                at, _, anchors = text_windows(word_hashes(data, starts, ends), first, length)
+                text = np.searchsorted(first, at, side="right") - 1
+                opens = np.ones(len(at), dtype=bool)
+                opens[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+                begin = np.flatnonzero(opens)
+                # No more windows than this hold one place, so a longer row of equal anchors has several.
+                place = np.arange(len(at)) - np.repeat(begin, np.diff(np.append(begin, len(at))))
+                keep = place % (length - (length + 1) // 2 + 1) == 0
+                rows = pa.array(text[keep] + row)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(anchors[keep])],
+                                                 names=["doc_id", "text_hash", "anchor"])
+    return run
+
+
+def _list_passages(length: int):
+    """All units, and the windows whose anchor is in the last column, which holds each text's repeated ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeated = batch.column(3)
+            for row, data, offsets in text_slices(batch.column(2)):
+                starts, ends, first = word_bounds(data, offsets)
+                hashes = word_hashes(data, starts, ends)
+                units, words, unit_digests = text_units(data, starts, ends, first, hashes)
+                at, digests, anchors = text_windows(hashes, first, length)
+                keep, edges = np.zeros(len(at), dtype=bool), np.searchsorted(at, first)
+                for k in np.flatnonzero(np.diff(edges)):
+                    if repeated[row + k].is_valid:
+                        part = slice(edges[k], edges[k + 1])
+                        keep[part] = np.isin(anchors[part], repeated[row + k].values.to_numpy())
+                at = np.concatenate([units, at[keep]])
+                text = np.searchsorted(first, at, side="right") - 1
+                rows = pa.array(text + row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((at - first[text]).astype(np.int32)),
+                     pa.array(np.concatenate([words, np.full(int(keep.sum()), length)]).astype(np.int32)),
+                     pa.array(np.concatenate([unit_digests, digests[keep]]))],
+                    names=["doc_id", "text_hash", "at", "words", "digest"])
+    return run
 
 
 def _cut(text_at: int, min_words: int):
-    """Remove runs of marked units; the last column holds the numbers of a text's marked units."""
+    """Remove runs of marked words; the last column holds a text's marks: first word << 32 | word after the last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch.column(text_at).to_pylist(), [[] for _ in range(len(batch))]
             marks = batch.column(batch.num_columns - 1)
             for row, data, offsets in text_slices(batch.column(text_at)):
-                begin, words, _, first = text_units(data, offsets)
+                begin, _, first = word_bounds(data, offsets)
                 points = None
                 for k in range(len(offsets) - 1):
-                    marked = marks[row + k].as_py()
-                    if not marked:
+                    if not marks[row + k].is_valid:
                         continue
-                    own = words[first[k]:first[k + 1]]
+                    marked = marks[row + k].values.to_numpy()
                     edges = np.append(begin[first[k]:first[k + 1]], offsets[k + 1])
                     edges[0] = offsets[k]
-                    at = np.sort(np.array(marked))
+                    depth = np.bincount(marked >> 32, minlength=len(edges)) - np.bincount(marked & 0xFFFFFFFF, minlength=len(edges))
+                    turns = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
                     if points is None:  # code points before each byte
                         points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                    for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
-                        total = int(own[part].sum())
-                        if total >= min_words:
-                            a, b = points[edges[part[0]]], points[edges[part[-1] + 1]]
-                            removed[row + k].append({"start": int(a - points[offsets[k]]), "end": int(b - points[offsets[k]]), "words": total})
+                    for start, end in zip(turns[::2], turns[1::2]):
+                        if end - start >= min_words:
+                            a, b = points[edges[start]], points[edges[end]]
+                            removed[row + k].append({"start": int(a - points[offsets[k]]), "end": int(b - points[offsets[k]]), "words": int(end - start)})
             for i, spans in enumerate(removed):
                 if spans:
                     edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(texts[i])]
@@ -96,23 +149,34 @@ def _cut(text_at: int, min_words: int):
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spans: str = "removed") -> DataFrame:
     """Cut passages of at least ``min_words`` words that occurred earlier, in any document.
 
-    Texts are split into lines and sentences, compared over all documents with A-Z lower-cased and
-    white space ignored.  Of equal units the one with the least doc_id stays (NULL last; then by text
-    hash and place).  The others are marked, and runs of marked units with enough words are cut; short
-    repeats, such as a common phrase, stay.  Takes ``doc_id`` and ``text``; returns all columns with
+    Texts are compared over all documents with A-Z lower-cased and white space ignored: every run of
+    ``min_words`` words, wherever it starts, and every line and sentence.  Of equal ones the one with
+    the least doc_id stays (NULL last; then by text hash and place).  The words of the others are marked,
+    and runs of enough marked words are cut, so several short repeated lines in a row go too; single
+    short repeats, such as a common phrase, stay.  Takes ``doc_id`` and ``text``; returns all columns with
     ``text`` cleaned, plus ``spans``: the cuts as 0-based code-point offsets in the original text, with
     their words.  NULL texts stay NULL.  A later copy of a whole long document becomes empty; rows that
     repeat both doc_id and text are one document.
     """
     ship_package(docs.sparkSession)
+    own = ["doc_id", "text_hash"]
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-    units = written(docs.select(*key, "text").mapInArrow(
-        _list_units, "doc_id long, text_hash long, at int, digest long"), "units")
-    place = F.struct("doc_id", "text_hash", "at")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
-        .where("first <> last").select("digest", "first")
-    marks = units.join(first, "digest").where(place != F.col("first")) \
-        .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("_marks"))
+    texts = docs.select(*key, "text")
+    anchors = written(texts.mapInArrow(_list_anchors(min_words), "doc_id long, text_hash long, anchor long"), "anchors")
+    several = written(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
+    repeated = anchors.join(several, "anchor").groupBy(*own).agg(F.collect_set("anchor").alias("anchors"))
+    passages = written(texts.join(repeated, own, "left").select(*own, "text", "anchors").mapInArrow(
+        _list_passages(min_words), "doc_id long, text_hash long, at int, words int, digest long"), "passages")
+
+    place = F.struct(*own, "at")
+    first = written(passages.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where("first <> last").select("digest", "first"), "first-places")
+    # A passage that overlaps its own first occurrence is marked from that one's end on.
+    begin = F.when((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash")),
+                   F.greatest("at", F.col("first.at") + F.col("words"))).otherwise(F.col("at")).cast("long")
+    marks = passages.join(first, "digest").where(place != F.col("first")) \
+        .select(*own, begin.alias("begin"), (F.col("at") + F.col("words")).alias("end")).where("begin < end") \
+        .groupBy(*own).agg(F.collect_set(F.shiftleft("begin", 32) + F.col("end")).alias("_marks"))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), key[0].alias("_id"), key[1].alias("_hash"))
     joined = keyed.join(marks.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_marks"), ["_id", "_hash"], "left")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", _SPANS)])

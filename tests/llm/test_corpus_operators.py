@@ -90,6 +90,18 @@ def test_repeated_passages_are_cut_once(spark, docs, empty):
     assert substrings.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeats_inside_sentences_are_cut(spark):
+    """Made-up texts: a shared passage that starts and ends inside sentences, or has none, and one word over and over."""
+    words = re.sub(r"[.!?]", "", prose(9, 54)).split()
+    broken = " ".join([*words[:11], words[11] + ".", *words[12:42], words[42] + ".", *words[43:]])
+    plain = re.sub(r"[.!?]", "", prose(10, 45))
+    made = {1: f"Here we read {broken} and more.", 2: f"Elsewhere stands {broken} for once.", 3: f"start {plain} stop",
+            4: f"begin {plain} end", 5: f"only {' '.join(plain.split()[:39])} is short", 6: " ".join(["ha"] * 60)}
+    rows = spark.createDataFrame(list(made.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in substrings.remove_repeated_passages(rows).collect()}
+    assert got == made | {2: "Elsewhere stands for once.", 4: "begin end"}
+
+
 def test_quality_rules_match_brute_force(docs, empty):
     for r in rules.quality_rules(docs).select("doc_id", "n_words", "n_repeat_words", "kept", "base_failed").join(
             docs.select("doc_id", "text"), "doc_id").collect():
