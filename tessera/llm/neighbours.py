@@ -20,11 +20,14 @@ ORDERINGS = 12
 WINDOW_SHARE = 0.04
 #: Vectors of one ordering that are compared in one go; windows smaller than this are widened to it.
 BLOCK_ROWS = 2048
-AXES, BITS = 8, 7
+#: Bits on each axis: as fine as 32-bit floats, so that close but unequal vectors get their own keys.
+AXES, BITS = 8, 28
+#: Vectors, about, that the grid is laid out by.
+GRID_ROWS = 4096
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
-    """Place on the Hilbert curve of integer points (a row each) with ``bits`` bits per axis.
+    """Place on the Hilbert curve of integer points (a row each) with ``bits`` bits per axis, as sortable bytes.
 
     From the top bit down, each axis in turn swaps or flips the lower bits of the first one, which
     turns the sub-cube as the curve runs through it; the bits are then Gray-decoded and interleaved.
@@ -37,13 +40,12 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
             swap = np.where(up, 0, (x[0] ^ x[axis]) & low)
             x[0] ^= np.where(up, low, swap)
             x[axis] ^= swap
-    key = np.zeros(len(points), dtype=np.int64)
+    key = np.zeros((len(points), bits * axes), dtype=np.uint8)
     parity = np.zeros(len(points), dtype=np.int64)
-    for level in range(bits - 1, -1, -1):
-        for axis in range(axes):
-            parity ^= (x[axis] >> level) & 1
-            key = (key << 1) | parity
-    return key
+    for place in range(bits * axes):
+        parity ^= (x[place % axes] >> (bits - 1 - place // axes)) & 1
+        key[:, place] = parity
+    return np.packbits(key, axis=1)
 
 
 def usable(vector: Column) -> Column:
@@ -58,19 +60,54 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _curve(size: int, mean: np.ndarray, scale: float, seed: int):
+def _planes(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The axes of all orderings side by side, and a shift for each."""
+    draws, axes = np.random.default_rng(seed), min(AXES, size)
+    planes = [(np.linalg.qr(draws.normal(size=(size, axes)))[0], draws.random(axes)) for _ in range(ORDERINGS)]
+    return np.concatenate([p for p, _ in planes], axis=1), np.concatenate([s for _, s in planes])
+
+
+def _projected(size: int, seed: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes, _ = _planes(size, seed)
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(list(_matrix(batch.column(0)) @ planes), pa.list_(pa.float64()))], names=["places"])
+    return run
+
+
+def grid(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Middle and unit of each axis from some vectors' places on all axes.
+
+    Quantiles, because a single huge vector would stretch a variance until all others share a cell.
+    The axes of one ordering have one unit, so that distances count alike on them.
+    """
+    low, middle, high = np.quantile(places, [0.02, 0.5, 0.98], axis=0)
+    spread = ((high - low) / 4.1).reshape(ORDERINGS, -1)  # 4.1 standard deviations, if normal
+    unit = np.sqrt((spread ** 2).mean(axis=1))
+    return middle, np.repeat(np.where(unit > 0, unit, 1.0), spread.shape[1])
+
+
+def cells(places: np.ndarray, middle: np.ndarray, unit: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """Grid cells: even ones for most vectors, ever wider ones outside, so that far vectors stay apart too."""
+    at = 2 * ((places - middle) / unit + 3 + shift) / 7 - 1
+    beyond = np.maximum(np.abs(at) - 7 / 8, 0)
+    at = np.where(beyond > 0, np.sign(at) * (1 - 1 / 64 / (beyond + 1 / 8)), at)
+    return np.clip((at + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
+
+
+def _curve(size: int, middle: np.ndarray, unit: np.ndarray, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draws = np.random.default_rng(seed)
-        axes = min(AXES, size)
-        planes = [(np.linalg.qr(draws.normal(size=(size, axes)))[0], draws.random(axes)) for _ in range(ORDERINGS)]
+        planes, shift = _planes(size, seed)
         for batch in batches:
             if not len(batch):
                 continue
-            rows = (_matrix(batch.column(1)) - mean) / scale
-            for number, (plane, shift) in enumerate(planes):
-                cells = np.clip((rows @ plane + 3 + shift) / 7, 0, 1 - 1e-9) * (1 << BITS)
+            places = cells(_matrix(batch.column(1)) @ planes, middle, unit, shift)
+            for number, own in enumerate(np.split(places, ORDERINGS, axis=1)):
+                keys = hilbert_key(own, BITS)
+                keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys.tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), number, np.int32)), pa.array(hilbert_key(cells.astype(np.int64), BITS)), batch.column(0)],
+                    [pa.array(np.full(len(own), number, np.int32)), keys.cast(pa.binary()), batch.column(0)],
                     names=["ordering", "key", "id"])
     return run
 
@@ -117,11 +154,9 @@ def nearest_vectors(vectors: DataFrame, asks: Column, nearest: int = 10, share:
     firsts = members.where("place = 1").select(F.col("vec_id").alias("id"), "vector", *same)
 
     total = firsts.count()
-    parts = firsts.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col").alias("mean"), F.var_pop("col").alias("spread")) \
-        .orderBy("pos").collect()
-    mean = np.array([r["mean"] for r in parts])
-    scale = float(np.sqrt(np.mean([r["spread"] for r in parts]))) or 1.0
-    keys = firsts.select("id", "vector").mapInArrow(_curve(size, mean, scale, seed), "ordering int, key long, id long")
+    some = firsts.where(F.pmod(F.xxhash64("id"), F.lit(total // GRID_ROWS + 1)) == 0) if total > GRID_ROWS else firsts
+    places = [r["places"] for r in some.select("vector").mapInArrow(_projected(size, seed), "places array<double>").collect()]
+    keys = firsts.select("id", "vector").mapInArrow(_curve(size, *grid(np.array(places)), seed), "ordering int, key binary, id long")
     # The range partitions are numbered through: a row's place is its partition's start plus its own place there.
     ranged = written(keys.repartitionByRange("ordering", "key", "id").sortWithinPartitions("ordering", "key", "id")
                      .withColumn("at", F.monotonically_increasing_id()), "curves") \

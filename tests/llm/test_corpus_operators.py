@@ -177,6 +177,23 @@ def test_nearest_vectors_match_brute_force(spark):
     assert neighbours.nearest_vectors(rows.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("case", ["near copies", "one huge vector"])
+def test_neighbours_are_found_in_crowded_cells(spark, monkeypatch, case):
+    """Made-up vectors: a third within a thousandth of one point, or all dwarfed by a single one."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 128)
+    draw = np.random.default_rng(5)
+    rows = draw.normal(size=(6000, 8))
+    if case == "near copies":
+        rows[::3] = rows[0] + 0.001 * draw.normal(size=rows[::3].shape)
+    else:
+        rows[1, 0] = 1e6
+    rows = rows[draw.permutation(len(rows))]
+    made = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_vectors(made, F.col("vec_id") % 60 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("near")).collect()
+    found = [len(set(r.near) & set(np.argsort(((rows - rows[r.query_id]) ** 2).sum(axis=1))[1:11])) for r in got]
+    assert len(found) == 100 and np.mean(found) > 9.5
+
+
 def test_classifiers_learn_held_out_labels(spark, docs, empty):
     """Made-up rule: junk shouts and repeats itself, toxic texts hold the invented word ``zurg``."""
     good = [(i, prose(i, 150), 1, 0) for i in range(150)]
