@@ -83,8 +83,8 @@ def _sketch(size: int):
                     for s in _sets(batch.column(1), size)]
             counts, nodes, signatures = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(signatures, pa.binary())], names=["doc_id", "n_shingles", "node", "signature"])
+                [batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(signatures, pa.binary())], names=["doc_id", "text_hash", "n_shingles", "node", "signature"])
     return run
 
 
@@ -193,11 +193,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     shingles and stand alone.  Repeated rows are judged alike.  A row without doc_id follows its
     equals but never links others: ``kept`` is false, and ``component_id`` NULL if it has no equals.
     """
+    return _grouped(docs, shingle_words, percent).select("doc_id", "n_shingles", "component_id") \
+        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component, component_id`` of each row; groups differ in ``component``
+    even if they share a least doc_id, and texts without words have none."""
     spark = docs.sparkSession
     ship_package(spark)
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = written(whole.mapInArrow(
-        _sketch(shingle_words), "doc_id long, n_shingles long, node long, signature binary"), "sketches")
+    sketches = written(whole.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _sketch(shingle_words), "doc_id long, text_hash long, n_shingles long, node long, signature binary"), "sketches")
     texts = written(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct-texts")
     sig = texts.select("node", "signature")
@@ -264,21 +271,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     named = texts.select("node", "doc_id").join(final, "node", "left") \
         .select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "component").select("node", "component_id")
+    named = named.join(least, "component").select("node", "component", "component_id")
     return sketches.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
-            F.col("component_id")).alias("component_id")
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+        "doc_id", "text_hash", "n_shingles", "component", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
+            F.col("component_id")).alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the least doc_id.
 
-    Of rows that share a doc_id one stays.  Rows without doc_id can't be told apart and all stay.
+    Rows that share a doc_id but belong to different groups all stay; repeated rows count once.  Rows
+    without doc_id can't be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, percent)
-    kept = written(groups.where("kept").select("doc_id").distinct(), "kept")
-    named = docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    groups = _grouped(docs, shingle_words, percent)
+    kept = written(groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("text_hash").alias("_hash"))
+                   .select("doc_id", "_hash"), "kept")
+    named = docs.withColumn("_hash", F.xxhash64("text")).join(kept, ["doc_id", "_hash"], "left_semi") \
+        .dropDuplicates(["doc_id", "_hash"]).select(docs.columns)
     return named.union(docs.where(F.col("doc_id").isNull()))
 
 
