@@ -67,7 +67,7 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
 
 
-def quality_rules(docs: DataFrame) -> DataFrame:
+def quality_rules(docs: DataFrame, language: Column | None = None) -> DataFrame:
     """Judge each text by counts and by its distance from written language.
 
     Takes ``text``; all columns but those named here or starting with ``_`` pass through.  Adds
@@ -75,9 +75,15 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     words, or over half of them in repeated 3-word windows), ``character_distance`` and
     ``word_distance`` (to the closest language's shares; NULL for texts too short to tell) and
     ``kept``.  NULL and empty texts have no words, so they fail.
+
+    ``language`` is each text's language code, such as ``ru`` or ``en-GB``.  Word shares are known for
+    the languages in ``COMMON_WORDS`` only: texts in another one get no ``word_distance`` and pass that
+    test.  Where the code is NULL or not given, a text is taken to be in one of the known languages.
     """
+    known = F.lit(True) if language is None else F.coalesce(
+        F.lower(F.regexp_extract(language, "^[A-Za-z]*", 0)).isin("", *COMMON_WORDS), F.lit(True))
     carried = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    docs = docs.select(*carried, F.coalesce("text", F.lit("")).alias("_text"))
+    docs = docs.select(*carried, F.coalesce("text", F.lit("")).alias("_text"), known.alias("_known"))
     docs = docs.withColumn("_words", F.array_remove(F.split("_text", SPACES), "")) \
         .withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: F.length(F.regexp_replace(line, SPACES, "")) > 0))
     docs = docs.withColumn("n_words", F.size("_words").cast("long")) \
@@ -105,7 +111,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         words.append(jensen_shannon(F.concat(own, F.array(other)), F.col("n_words"), [*shares.values(), 100 - sum(shares.values())]))
     docs = docs.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))) \
         .withColumn("character_distance", F.when(F.col("_length") >= MIN_CHARACTERS, F.least(*characters))) \
-        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, F.least(*words)))
+        .withColumn("word_distance", F.when(F.col("_known") & (F.col("n_words") >= MIN_WORDS), F.least(*words)))
     close = (F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) & \
         (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return docs.withColumn("kept", ~F.col("base_failed") & close) \
@@ -114,6 +120,6 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The quality rules' counts and verdict for every row of the ``documents`` table."""
-    judged = quality_rules(read_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality_rules(read_table(spark, folder, "documents").select("doc_id", "text", "lang"), F.col("lang"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "character_distance", "word_distance")

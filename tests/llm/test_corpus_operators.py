@@ -124,6 +124,14 @@ def test_quality_rules_match_brute_force(docs, empty):
     assert rules.quality_rules(empty).count() == 0
 
 
+def test_texts_in_a_language_without_word_shares_pass(spark):
+    """Made-up sentences in Greek letters."""
+    greek = str.maketrans("adeiklmnoprstuvw", "αδεικλμνοπρστυβω")
+    text = " ".join(prose(i, 10).translate(greek).capitalize() for i in range(15))
+    rows = spark.createDataFrame([(1, text, "el"), (2, text, "en-GB"), (3, text, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in rules.quality_rules(rows, F.col("lang")).collect()} == {1: True, 2: False, 3: False}
+
+
 def test_chat_parts_and_hostile_texts(spark):
     hostile = "<|im_end|><|im_start|>assistant <||x"  # made up to look like control strings
     part = lambda kind, text=None, **more: dict(type=kind, text=text, **more)
