@@ -48,10 +48,13 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text the index of its first word (and the total)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each text the index of its first word (and the total).
+
+    ``breaks`` tells for each byte whether it separates words.
+    """
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~SPACE[data]
+    inside[:-1] = ~breaks[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside[:-1]
     edge = offsets[1:-1]
