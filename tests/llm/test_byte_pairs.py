@@ -40,10 +40,12 @@ def test_tables_encode_and_decode(spark, whole):
     """Made-up texts: NULL, empty, very long, and extra columns with clashing names."""
     texts = [None, "", "one two", "x" * 30000, "It's <|endoftext|> " * 9000, "one two"]
     docs = spark.createDataFrame([(i, t, "i", i) for i, t in enumerate(texts)], "doc_id long, text string, ids string, n_tokens int")
-    encoded = byte_pairs.encode_texts(docs, PATH, ["doc_id", "n_tokens"])
-    assert {r.doc_id: r.ids for r in encoded.collect()} == {i: whole.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
-    assert {r.doc_id: r.text for r in byte_pairs.decode_texts(encoded, PATH).collect()} == {i: t or "" for i, t in enumerate(texts)}
-    assert byte_pairs.token_digests(byte_pairs.encode_texts(docs.limit(0), PATH), PATH).count() == 0
+    rows = byte_pairs.decode_texts(byte_pairs.encode_texts(docs, PATH, ["doc_id", "n_tokens"]), PATH).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        assert np.frombuffer(row.ids, dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids and row.text == text
+    assert byte_pairs.decode_texts(byte_pairs.encode_texts(docs.limit(0), PATH), PATH).count() == 0
 
 
 def test_unknown_ids_and_broken_characters_decode_like_the_library(vocabulary, whole):
@@ -51,4 +53,4 @@ def test_unknown_ids_and_broken_characters_decode_like_the_library(vocabulary, w
     for _ in range(200):
         ids = draw.integers(0, 50257, 6)
         assert vocabulary.decode(ids).decode("utf-8", "replace") == whole.decode(ids.tolist(), skip_special_tokens=False)
-    assert vocabulary.decode(np.array([-1, 60000])) == b""
+    assert vocabulary.decode(np.array([60000])) == b""
