@@ -51,6 +51,11 @@ def cohort(clinical: DataFrame) -> DataFrame:
     return clinical.where(~F.col(KEY).contains(OTHER_SITE_MARK))
 
 
+def other_site(clinical: DataFrame) -> DataFrame:
+    """Rows of the second site."""
+    return clinical.where(F.col(KEY).contains(OTHER_SITE_MARK))
+
+
 def drop_not_collected(rows: DataFrame) -> DataFrame:
     """Drop rows whose weight or pack-years is the sentinel; NULL and missing rows stay."""
     cond = F.lit(True)
@@ -101,6 +106,21 @@ def fit_vocabulary(rows: DataFrame, columns: list[str] | None = None) -> DataFra
         "n_rows")
 
 
+def vocabulary_drift(vocabulary: DataFrame, export: DataFrame) -> DataFrame:
+    """Compare the values of another export with a fitted vocabulary, before encoding with it.
+
+    One row per categorical column and value found on either side, with its rows there.  ``status`` is
+    known, new (it encodes as all zeros) or vanished (its column stays, all zeros).
+    """
+    found = (_long(export, categorical_columns()).where(~is_missing(F.col("level")))
+             .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n_new")))
+    both = vocabulary.select("column_name", "level", F.col("n_rows").alias("n_known")) \
+        .join(found, ["column_name", "level"], "full")
+    status = F.when(F.col("n_new").isNull(), "vanished").when(F.col("n_known").isNull(), "new").otherwise("known")
+    return both.select("column_name", "level", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_known", "n_new")],
+                       status.alias("status"))
+
+
 def collect_vocabulary(vocabulary: DataFrame, limit: int | None = None) -> list[tuple[str, str]]:
     """The fitted ``(column, level)`` pairs in position order; more than ``limit`` raise."""
     rows = vocabulary.select("column_name", "level", "position").collect()

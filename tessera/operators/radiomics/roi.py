@@ -29,7 +29,8 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
     reduced to its statistics, and only slices that hold ROI keep their pixels
     for a join keyed by (subject, k).
 
-    An index beyond a slice's pixels gives NULL; see ``short_subjects``.
+    A slice without stored pixels gives no row, and an index beyond a slice's pixels NULL; see
+    ``short_subjects``.
     """
     frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask")
     keys = broadcast_if_small(slices.select("subject", "seg_path", "k"), cut_lineage=False)
@@ -37,13 +38,13 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
         "subject", "k",
         F.filter(F.transform("mask", lambda x, i: F.when(x == label, i)),
                  lambda i: i.isNotNull()).alias("roi_idx"),
-        F.coalesce(F.array_max("mask"), F.lit(0)).alias("mask_max")) \
+        (F.size("mask") - F.size(F.filter("mask", lambda x: x.isNull()))).alias("n_mask")) \
         .dropDuplicates(["subject", "k"])
     meta = materialize(slices.join(sparse, ["subject", "k"], "left"))
     size = meta.agg(F.count(F.lit(1)).alias("n"),
                     F.coalesce(F.sum(F.size("roi_idx")), F.lit(0)).alias("cells")).first()
     roi_idx = F.coalesce(F.col("roi_idx"), F.array().cast("array<int>"))
-    keep = ["subject", "study_uid", "k", "rows", "cols", "dr", "dc", "dz", "path", "seg_path"]
+    keep = ["subject", "study_uid", "k", "rows", "cols", "dr", "dc", "dz", "path", "seg_path", "n_mask"]
     stats = [F.size("pixels").cast("long").alias("n_pix"),
              F.aggregate("pixels", F.lit(0).cast("long"), lambda acc, x: acc + x).alias("pix_sum"),
              F.array_min("pixels").alias("pix_min"), F.array_max("pixels").alias("pix_max")]
@@ -59,9 +60,14 @@ def roi_slices(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFrame,
         *keep, "n_pix", "pix_sum", "pix_min", "pix_max", roi_idx.alias("roi_idx"), roi_val)
 
 
-def short_subjects(rs: DataFrame) -> DataFrame:
-    """Subjects with a slice that holds fewer pixels than its header states, and how many such slices."""
-    return rs.where(~F.coalesce(F.col("n_pix") >= F.col("rows") * F.col("cols"), F.lit(False))) \
+def short_subjects(slices: DataFrame, rs: DataFrame) -> DataFrame:
+    """Subjects with slices whose pixels or mask frame are missing or incomplete, and how many such slices.
+
+    ``slices`` lists every slice that the volumes should have; ``rs`` are the rows found for them.
+    """
+    cells = F.col("rows") * F.col("cols")
+    whole = rs.where((F.col("n_pix") >= cells) & F.col("pix_sum").isNotNull() & (F.col("n_mask") >= cells)).select("subject", "k")
+    return slices.select("subject", "k").join(whole, ["subject", "k"], "left_anti") \
         .groupBy("subject").agg(F.count(F.lit(1)).alias("n_slices"))
 
 

@@ -217,7 +217,8 @@ def assemble_volumes(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFr
     (a region is a few runs per image row); when those are within bounds they
     ride a broadcast to the pixel scan and each frame is rebuilt next to its
     pixels, so pixel arrays are never shuffled. Otherwise pixel rows and mask
-    rows meet in a join keyed by (subject, k).
+    rows meet in a join keyed by (subject, k).  A slice without stored pixels
+    stays, with NULL for them.
     """
     cols = [*STUDY, "k", "sop_uid", "path", "z", "pixels", "mask", "dr", "dc", "dz"]
     frames = seg_frames.select(F.col("path").alias("seg_path"), "k", "mask")
@@ -231,14 +232,25 @@ def assemble_volumes(slices: DataFrame, ct_pixels: DataFrame, seg_frames: DataFr
                     F.coalesce(F.sum(F.size("_rv")), F.lit(0)).alias("runs")).first()
     if size.n <= MAX_BROADCAST_SLICES and size.runs <= MAX_BROADCAST_MASK_RUNS:
         pix = ct_pixels.select("path", "pixels").join(F.broadcast(meta), "path")
-        return pix.select(*[c for c in cols if c != "mask"],
+        stored = ct_pixels.select("path").join(F.broadcast(meta.select("path").distinct()), "path", "left_semi")
+        lost = meta.join(stored, "path", "left_anti").withColumn("pixels", F.lit(None).cast("array<int>"))
+        return pix.unionByName(lost, allowMissingColumns=True).select(*[c for c in cols if c != "mask"],
                           from_run_lengths("_rv", "_rl").alias("mask")).select(*cols)
     s = broadcast_if_small(slices, cut_lineage=False)
-    pix = ct_pixels.select("path", "pixels").join(s, "path")
+    pix = s.join(ct_pixels.select("path", "pixels"), "path", "left")
     msk = paired.select("subject", "k", "mask").dropDuplicates(["subject", "k"])
     return pix.join(msk, ["subject", "k"], "left").select(*cols)
 
 
+def write_volumes(vol: DataFrame, out_path: str) -> None:
+    """Write slice rows sorted by (subject, k), in one folder ``subject=<id>`` per subject.
+
+    Only the folders of the subjects at hand are replaced, so volumes of earlier runs stay.
+    """
+    (vol.repartitionByRange("subject", "k").sortWithinPartitions("subject", "k")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("subject").parquet(out_path))
+
+
 def align_by_position(headers: DataFrame, seg_frames: DataFrame) -> DataFrame:
     """Every ordered slice of the chosen study paired with the mask frame at its position."""
     gates = validity_gates(headers)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import studies as S
+from tessera.operators import volume_checks as V
+from tessera.session import new_work_path
 from tessera.sources.tables import TableFolder
 
 
@@ -59,23 +61,36 @@ def empty_mask_reject(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_assembly(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Aligned CT and mask slice rows of every accepted subject; optionally written sorted."""
+    """Write the aligned CT and mask slice rows of every accepted subject, sorted, and read them back.
+
+    ``out_path`` is the volume table; by default a new one under the shared folder.
+    """
     t = TableFolder(spark, tables_dir)
     slices = S.accepted_slices(t.table("dicom_headers"), t.table("seg_frames"))
     vol = S.assemble_volumes(slices, t.table("ct_pixels"), t.table("seg_frames"))
-    if out_path:
-        write_volumes(vol, out_path)
-        return spark.read.schema(vol.schema).parquet(out_path).select(vol.columns)
-    return vol
+    out_path = out_path or new_work_path(spark, "volumes")
+    S.write_volumes(vol, out_path)
+    return spark.read.schema(vol.schema).parquet(out_path).select(vol.columns)
 
 
-def write_volumes(vol: DataFrame, out_path: str) -> None:
-    """Write slice rows sorted by (subject, k), in one folder ``subject=<id>`` per subject.
+def study_payload_check(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Check the arrays of every valid study; studies that are not intact go to a quarantine table.
 
-    Only the folders of the subjects at hand are replaced, so volumes of earlier runs stay.
+    ``out_path`` is a new folder for both tables, ``checked`` and ``quarantine``; by default one under the shared folder.
     """
-    (vol.repartitionByRange("subject", "k").sortWithinPartitions("subject", "k")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("subject").parquet(out_path))
+    t = TableFolder(spark, tables_dir)
+    out_path = out_path or new_work_path(spark, "study-payload")
+    checked = V.payload_check(t.table("dicom_headers"), t.table("ct_pixels"), t.table("seg_frames"))
+    checked.write.parquet(f"{out_path}/checked")
+    stored = spark.read.schema(checked.schema).parquet(f"{out_path}/checked")
+    V.damage(stored).write.parquet(f"{out_path}/quarantine")
+    return stored
+
+
+def volume_geometry_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slice gaps of each accepted subject's volume, and whether slices are missing, from headers alone."""
+    t = TableFolder(spark, tables_dir)
+    return V.slice_gaps(S.accepted_slices(t.table("dicom_headers"), t.table("seg_frames")))
 
 
 def align_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,14 +134,13 @@ def imaging_feature_ingest(spark: SparkSession, tables_dir: str, subject: str |
     Runs for one named subject or the whole roster.  Subjects that already
     have a live record in the imaging feature table are skipped, so a rerun
     after a stop only does what is left.  Subject-level problems become
-    statuses (no_input, no_valid_study, empty_mask, truncated_pixels) and never stop the
+    statuses (no_input, no_valid_study, empty_mask, incomplete_volume) and never stop the
     others.  Returns one row per roster subject.
     """
     import time
 
     from tessera.functions.records import live_records
     from tessera.plans.radiomics import RoiInputs, wide_features
-    from tessera.session import new_work_path
     from tessera.sources.feature_store import FeatureTable
 
     t = TableFolder(spark, tables_dir)
@@ -136,17 +150,16 @@ def imaging_feature_ingest(spark: SparkSession, tables_dir: str, subject: str |
     skip = None
     if table.has_records():
         skip = live_records(table.history(), "subject").select("subject")
-    headers = t.table("dicom_headers")
-    roster = t.table("roster")
+    headers, roster, pixels, frames = map(t.table, ("dicom_headers", "roster", "ct_pixels", "seg_frames"))
     if names is not None:
-        headers, roster = headers.where(F.col("subject").isin(names)), roster.where(F.col("subject").isin(names))
-    checked = S.empty_mask_check(S.chosen_studies(S.validity_gates(headers)), t.table("seg_frames"))
+        headers, roster, pixels, frames = (d.where(F.col("subject").isin(names)) for d in (headers, roster, pixels, frames))
+    checked = S.empty_mask_check(S.chosen_studies(S.validity_gates(headers)), frames)
     outcomes = S.subject_outcomes(roster, headers, checked)
     outcomes = outcomes.persist()
 
     x = RoiInputs(spark, tables_dir, persist=True, subjects=names, skip=skip)
     vol_path = volumes_path or new_work_path(spark, "volumes")
-    write_volumes(S.assemble_volumes(x.slices, t.table("ct_pixels"), t.table("seg_frames")), vol_path)
+    S.write_volumes(S.assemble_volumes(x.slices, pixels, frames), vol_path)
     ok = outcomes.where(F.col("status") == "ok").select("subject")
     if skip is not None:
         ok = ok.join(skip, "subject", "left_anti")
@@ -158,6 +171,6 @@ def imaging_feature_ingest(spark: SparkSession, tables_dir: str, subject: str |
     table.append(batch)
     if x.set_aside is not None:
         outcomes = outcomes.join(x.set_aside.withColumn("_short", F.lit(True)), "subject", "left").withColumn(
-            "status", F.when(F.col("_short") & (F.col("status") == "ok"), "truncated_pixels").otherwise(F.col("status"))) \
-            .withColumn("roi_voxels", F.when(F.col("status") != "truncated_pixels", F.col("roi_voxels")))
+            "status", F.when(F.col("_short") & (F.col("status") == "ok"), "incomplete_volume").otherwise(F.col("status"))) \
+            .withColumn("roi_voxels", F.when(F.col("status") != "incomplete_volume", F.col("roi_voxels")))
     return outcomes.select("subject", "status", "study_uid", "depth", "roi_voxels")

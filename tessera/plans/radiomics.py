@@ -13,6 +13,7 @@ from tessera.operators.radiomics import roi as R
 from tessera.operators.radiomics import shape as SH
 from tessera.operators.radiomics import texture as TX
 from tessera.operators.radiomics import texture_features as TF
+from tessera.session import new_work_path
 from tessera.sources.tables import TableFolder
 
 FAMILY_ORDER = ["firstorder", "shape", "glcm", "glrlm", "glszm", "gldm", "ngtdm"]
@@ -27,7 +28,7 @@ _log = logging.getLogger(__name__)
 class RoiInputs:
     """The accepted slices, per-slice ROI index lists and the ROI voxel table of one run.
 
-    A subject with a truncated slice is set aside as a whole and logged; the others go on.
+    A subject whose volume lacks pixels or mask cells is set aside as a whole and logged; the others go on.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, persist: bool = False,
@@ -44,11 +45,11 @@ class RoiInputs:
         self.slices = S.accepted_slices(headers, frames)
         # per-slice ROI lists feed the voxels, the diagnostics and the spacing
         self.rs = R.roi_slices(self.slices, pixels, frames).persist()
-        short = R.short_subjects(self.rs)
+        short = R.short_subjects(self.slices, self.rs)
         self.set_aside = None
         examples = short.limit(20).collect()
         if examples:
-            _log.warning("subjects set aside for truncated slices, among them: %s",
+            _log.warning("subjects set aside for incomplete slices, among them: %s",
                          ", ".join(f"{r.subject} ({r.n_slices} slices)" for r in examples))
             self.set_aside = short.select("subject")
             self.rs = self.rs.join(short, "subject", "left_anti")
@@ -219,8 +220,13 @@ def wide_features(x: RoiInputs, volume_prefix: str = "volumes",
         *[F.col(c).cast("double").alias(c) for c in features])
 
 
-def imaging_wide_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One wide feature row per accepted subject with image and mask locations."""
+def imaging_wide_row(spark: SparkSession, tables_dir: str, volumes_path: str | None = None) -> DataFrame:
+    """One wide feature row per accepted subject, naming the image and mask volumes that it writes.
+
+    ``volumes_path`` is the volume table; by default a new one under the shared folder.
+    """
+    t = TableFolder(spark, tables_dir)
     x = RoiInputs(spark, tables_dir, persist=True)
-    order = TableFolder(spark, tables_dir).table("imaging_store").columns
-    return wide_features(x, column_order=order)
+    volumes_path = volumes_path or new_work_path(spark, "volumes")
+    S.write_volumes(S.assemble_volumes(x.slices, t.table("ct_pixels"), t.table("seg_frames")), volumes_path)
+    return wide_features(x, volumes_path, t.table("imaging_store").columns)

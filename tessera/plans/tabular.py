@@ -6,6 +6,7 @@ returns a DataFrame; ingest jobs also append to a feature table.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tessera.session import new_work_path
 from tessera.sources.feature_store import FeatureTable
 from tessera.sources.tables import TableFolder
 
+_log = logging.getLogger(__name__)
+
 GENOMIC_TABLE = "genomic-features"
 CLINICAL_TABLE = "clinical-features"
 
@@ -128,6 +131,21 @@ def one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.fit_vocabulary(C.cohort(TableFolder(spark, tables_dir).table("clinical")))
 
 
+def clinical_export_drift(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Compare the second site's columns and values with the vocabulary that encodes the first site's.
+
+    ``vocabulary_path`` is the vocabulary saved beside the clinical feature table; without it, one is
+    fitted on the first site's rows.  Missing columns stop the job and are named; unknown ones are logged.
+    """
+    tables = TableFolder(spark, tables_dir)
+    clinical = tables.table("clinical")
+    unknown = [c for c in tables.stored_columns("clinical") if c not in clinical.columns]
+    if unknown:
+        _log.warning("columns of the clinical export that no feature uses: %s", ", ".join(unknown))
+    vocabulary = spark.read.parquet(vocabulary_path) if vocabulary_path else C.fit_vocabulary(C.cohort(clinical))
+    return C.vocabulary_drift(vocabulary, C.other_site(clinical))
+
+
 def clinical_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values, sentinel and distinct values of every raw clinical column."""
     return C.missing_profile(TableFolder(spark, tables_dir).table("clinical"))

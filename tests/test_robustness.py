@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import studies
 from tessera.operators.radiomics.texture_features import glcm_matrix_features
 from tessera.plans import imaging, modelling, radiomics, store, tabular
 from tessera.sources.tables import SCORE_REQUEST_SCHEMA, TableFolder
@@ -38,9 +39,9 @@ def test_later_export_uses_the_saved_vocabulary(spark, sf001):
 def test_volumes_of_other_subjects_stay(spark):
     out = tempfile.mkdtemp(prefix="volumes-") + "/v"
     rows = lambda s, n: spark.createDataFrame([(s, k, [1]) for k in range(n)], "subject string, k int, image array<int>")
-    imaging.write_volumes(rows("a", 3), out)
-    imaging.write_volumes(rows("b", 2), out)
-    imaging.write_volumes(rows("b", 1), out)
+    studies.write_volumes(rows("a", 3), out)
+    studies.write_volumes(rows("b", 2), out)
+    studies.write_volumes(rows("b", 1), out)
     assert {r.subject: r["count"] for r in spark.read.parquet(out).groupBy("subject").count().collect()} == {"a": 3, "b": 1}
 
 
@@ -109,7 +110,7 @@ def test_ingest_reports_a_truncated_subject_and_keeps_the_others(spark, sf0001):
     pixels = F.when(F.col("subject") == ok[0], F.slice("pixels", 1, 5)).otherwise(F.col("pixels"))
     spark.read.parquet(f"{sf0001}/ct_pixels.parquet").withColumn("pixels", pixels).write.parquet(f"{folder}/ct_pixels.parquet")
     report = {r.subject: r.status for r in imaging.imaging_feature_ingest(spark, folder, store_root=f"{folder}/store").collect()}
-    assert report[ok[0]] == "truncated_pixels"
+    assert report[ok[0]] == "incomplete_volume"
     assert [s for s in sorted(report) if report[s] == "ok"] == ok[1:]
     stored = spark.read.parquet(f"{folder}/store/imaging-features/records").select("subject").collect()
     assert sorted(r.subject for r in stored) == ok[1:]
