@@ -1,21 +1,21 @@
 """Continuous scoring of score requests with Structured Streaming.
 
-Requests are read as a file stream with a declared schema.  Each
-micro-batch is answered in ``foreachBatch``: ids are cleaned, repeats of a
-request (within the batch or already answered) are dropped, and the rest
-are joined to the current features and scored with the saved artefacts.
-Answers are appended to ``answers/``, invalid requests also to
-``quarantine/``.  The stream keeps its offsets in a checkpoint, and because
-the sink skips request ids it has already written, a restart or a replayed
-batch neither loses nor repeats a request.
+Requests are read as a file stream with a declared schema.  Spark's state
+store remembers the request ids that the stream has seen, so retried copies
+are dropped however late they come, without reading earlier answers.  Each
+micro-batch is answered in ``foreachBatch``: ids are cleaned, joined to the
+current features and scored with the saved artefacts.  Answers are appended
+to ``answers/``, invalid requests also to ``quarantine/``.  Offsets and state
+live in a checkpoint, and a batch that is run again replaces its own answers,
+so a restart neither loses nor repeats a request.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.joins import broadcast_if_small
 from tessera.operators.dataset import KEY
 from tessera.operators.modelling.model import Artefacts
 from tessera.session import new_work_path
@@ -30,50 +30,39 @@ def clean_id(col: F.Column) -> F.Column:
     return F.when(t != "", t)
 
 
-def _answered(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Requests that other batches have answered."""
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") != batch_id).select("request_id")
-    except AnalysisException:
-        return None
-
-
 def answer_batch(requests: DataFrame, features: DataFrame, artefacts: Artefacts,
                  out_root: str, batch_id: int = 0) -> None:
-    """Answer one micro-batch of requests exactly once into ``out_root``.
+    """Answer one micro-batch of different requests into ``out_root``.
 
     Each batch owns a folder ``batch_id=<n>`` of answers and one of quarantined requests.  A batch
-    that is run again after a stop replaces both, so nothing is lost or repeated.
+    that is run again after a stop replaces both, so nothing is lost or repeated.  Every asked subject is
+    scored once, and its score goes to the requests as a broadcast while the scores are small.
     """
-    spark = requests.sparkSession
-    reqs = requests.dropDuplicates(["request_id"])
-    done = _answered(spark, f"{out_root}/answers", batch_id)
-    if done is not None:
-        reqs = reqs.join(done, "request_id", "left_anti")
-    cleaned = reqs.select("request_id", clean_id(F.col("case_id")).alias("case_id"), "requested_at")
-    known = cleaned.where(F.col("case_id").isNotNull()).join(features, KEY, "left_semi")
-    scored = artefacts.score(features.join(known.select(KEY).distinct(), KEY), [KEY])
-    answers = cleaned.join(scored, KEY, "left").join(
-        known.select("request_id").withColumn("_known", F.lit(True)), "request_id", "left")
-    status = (F.when(F.col("case_id").isNull(), "invalid")
+    cleaned = requests.select("request_id", clean_id(F.col("case_id")).alias("case_id"), "requested_at").persist()
+    asked = features.join(cleaned.select(KEY).where(F.col(KEY).isNotNull()).distinct(), KEY, "left_semi")
+    scored = broadcast_if_small(artefacts.score(asked, [KEY]).withColumn("_known", F.lit(True)))
+    status = (F.when(F.col(KEY).isNull(), "invalid")
               .when(F.col("_known").isNull(), "unknown_subject").otherwise("scored"))
-    out = answers.select(
-        "request_id", "case_id", "requested_at", status.alias("status"),
-        F.when(F.col("_known"), F.col("probability")).alias("probability"),
-        F.when(F.col("_known"), F.col("prediction")).cast("int").alias("prediction")).persist()
-    out.where(F.col("status") == "invalid").write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
+    out = cleaned.join(scored, KEY, "left").select(
+        "request_id", KEY, "requested_at", status.alias("status"), "probability", F.col("prediction").cast("int").alias("prediction"))
     out.write.mode("overwrite").parquet(f"{out_root}/answers/batch_id={batch_id}")
-    out.unpersist()
+    cleaned.where(F.col(KEY).isNull()).select("request_id", "requested_at") \
+        .write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
+    cleaned.unpersist()
 
 
 def start_scoring(spark: SparkSession, source_dir: str, features: DataFrame, artefacts: Artefacts,
                   out_root: str, file_glob: str = "*.parquet", max_files: int | None = None,
                   available_now: bool = True):
-    """Start the scoring stream; returns the ``StreamingQuery``."""
+    """Start the scoring stream; returns the ``StreamingQuery``.
+
+    The ids of all answered requests stay in the stream's state.  For very many of them, set
+    ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store, which keeps them on disk.
+    """
     reader = spark.readStream.schema(SCORE_REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(source_dir).dropDuplicates(["request_id"])
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: answer_batch(df, features, artefacts, out_root, batch_id)) \
         .option("checkpointLocation", f"{out_root}/_checkpoint")
@@ -91,7 +80,8 @@ def stream_scoring(spark: SparkSession, tables_dir: str, folder: str | None = No
     artefacts = Artefacts.load(spark, folder)
     out_root = out_root or new_work_path(spark, "score-stream")
     features = multimodal_dataset(spark, tables_dir, artefacts.vocabulary).checkpoint()
-    # A pattern, because a stream takes a single file by no other name; it fits a folder too.
-    q = start_scoring(spark, TableFolder(spark, tables_dir).path("score_requests") + "*", features, artefacts, out_root)
+    # A stream takes a single file only by a pattern; this one fits the table's exact name, and a folder of it too.
+    table = TableFolder(spark, tables_dir).path("score_requests")
+    q = start_scoring(spark, f"{table[:-1]}[{table[-1]}]", features, artefacts, out_root)
     q.awaitTermination()
     return spark.read.parquet(f"{out_root}/answers").select(*ANSWER_COLUMNS)
