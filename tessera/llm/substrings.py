@@ -6,41 +6,38 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tessera.llm.bytescan import mix, text_slices, word_bounds, word_hashes
-from tessera.llm.tables import read_table, written
+from tessera.llm.tables import discard, read_table, written
 from tessera.session import ship_package
 
 #: Shorter repeats, such as a common phrase, stay.
 MIN_WORDS = 40
 
-_STOPS = np.isin(np.arange(256), list(b".!?"))
+_OWN = ["doc_id", "text_hash"]
 _STEP = np.uint64(0xD1342543DE82EF95)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                                    T.StructField("words", T.IntegerType())]))
 
 
-def text_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, hashes: np.ndarray):
-    """Split texts, given by their word bounds and hashes, into lines and sentences that hold a word.
-
-    Returns for all units their first word, words and digest.  A unit ends at a line break or after a
-    word that ends in a full stop, question or exclamation mark.
-    """
+def text_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, hashes: np.ndarray):
+    """The lines that hold a word, of texts given by their word bounds and hashes: first word, words and digest."""
     if not len(starts):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    lines = np.concatenate([[0], np.cumsum(data == 10)])
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
     opens = np.ones(len(starts), dtype=bool)
-    opens[1:] = _STOPS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
+    opens[1:] = breaks[starts[1:]] > breaks[ends[:-1]]
     opens[first[:-1][first[:-1] < len(starts)]] = True
-    units = np.flatnonzero(opens)
-    words = np.diff(np.append(units, len(starts)))
-    place = np.arange(len(starts)) - np.repeat(units, words)
+    lines = np.flatnonzero(opens)
+    words = np.diff(np.append(lines, len(starts)))
+    place = np.arange(len(starts)) - np.repeat(lines, words)
     powers = np.cumprod(np.full(int(words.max()), _STEP, dtype=np.uint64))
-    return units, words, mix(np.add.reduceat(hashes * powers[place], units)).view(np.int64)
+    return lines, words, mix(np.add.reduceat(hashes * powers[place], lines)).view(np.int64)
 
 
 def text_windows(hashes: np.ndarray, first: np.ndarray, length: int):
@@ -65,13 +62,15 @@ def text_windows(hashes: np.ndarray, first: np.ndarray, length: int):
     return at, digests(length)[at].view(np.int64), anchors[at].view(np.int64)
 
 
-def _list_anchors(length: int):
-    """Each text's anchors, once for each place that they have in it."""
+def _list_places(length: int):
+    """Each text's lines, and its anchors, once for each place that they have in it; anchors have no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(2)):
                 starts, ends, first = word_bounds(data, offsets)
-                at, _, anchors = text_windows(word_hashes(data, starts, ends), first, length)
+                hashes = word_hashes(data, starts, ends)
+                lines, words, digests = text_lines(data, starts, ends, first, hashes)
+                at, _, anchors = text_windows(hashes, first, length)
                 text = np.searchsorted(first, at, side="right") - 1
                 opens = np.ones(len(at), dtype=bool)
                 opens[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
@@ -79,35 +78,38 @@ def _list_anchors(length: int):
                 # No more windows than this hold one place, so a longer row of equal anchors has several.
                 place = np.arange(len(at)) - np.repeat(begin, np.diff(np.append(begin, len(at))))
                 keep = place % (length - (length + 1) // 2 + 1) == 0
-                rows = pa.array(text[keep] + row)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(anchors[keep])],
-                                                 names=["doc_id", "text_hash", "anchor"])
+                at = np.concatenate([lines, at[keep]])
+                text = np.searchsorted(first, at, side="right") - 1
+                rows = pa.array(text + row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((at - first[text]).astype(np.int32)),
+                     pa.array(np.concatenate([words, np.zeros(int(keep.sum()), dtype=np.int64)]).astype(np.int32)),
+                     pa.array(np.concatenate([digests, anchors[keep]]))], names=["doc_id", "text_hash", "at", "words", "digest"])
     return run
 
 
-def _list_passages(length: int):
-    """All units, and the windows whose anchor is in the last column, which holds each text's repeated ones."""
+def _list_windows(length: int):
+    """The windows whose anchor is in the fourth column, but for those inside the copied lines of the last column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            repeated = batch.column(3)
+            repeated, copied = batch.column(3), batch.column(4)
             for row, data, offsets in text_slices(batch.column(2)):
                 starts, ends, first = word_bounds(data, offsets)
-                hashes = word_hashes(data, starts, ends)
-                units, words, unit_digests = text_units(data, starts, ends, first, hashes)
-                at, digests, anchors = text_windows(hashes, first, length)
+                at, digests, anchors = text_windows(word_hashes(data, starts, ends), first, length)
                 keep, edges = np.zeros(len(at), dtype=bool), np.searchsorted(at, first)
                 for k in np.flatnonzero(np.diff(edges)):
-                    if repeated[row + k].is_valid:
-                        part = slice(edges[k], edges[k + 1])
-                        keep[part] = np.isin(anchors[part], repeated[row + k].values.to_numpy())
-                at = np.concatenate([units, at[keep]])
-                text = np.searchsorted(first, at, side="right") - 1
+                    part = slice(edges[k], edges[k + 1])
+                    keep[part] = np.isin(anchors[part], repeated[row + k].values.to_numpy())
+                    if copied[row + k].is_valid:
+                        known = np.sort(copied[row + k].values.to_numpy())
+                        place = at[part] - first[k]
+                        near = np.searchsorted(known >> 32, place, side="right") - 1
+                        keep[part] &= (near < 0) | (place + length > (known & 0xFFFFFFFF)[near])
+                text = np.searchsorted(first, at[keep], side="right") - 1
                 rows = pa.array(text + row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((at - first[text]).astype(np.int32)),
-                     pa.array(np.concatenate([words, np.full(int(keep.sum()), length)]).astype(np.int32)),
-                     pa.array(np.concatenate([unit_digests, digests[keep]]))],
-                    names=["doc_id", "text_hash", "at", "words", "digest"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows),
+                                                  pa.array((at[keep] - first[text]).astype(np.int32)), pa.array(digests[keep])],
+                                                 names=["doc_id", "text_hash", "at", "digest"])
     return run
 
 
@@ -146,37 +148,61 @@ def _cut(text_at: int, min_words: int):
     return run
 
 
+def _first_places(passages: DataFrame, place: Column) -> DataFrame:
+    """Where each passage that has several places stands first."""
+    return passages.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
+        .where("first <> last").select("digest", "first")
+
+
+def _copied_lines(lines: DataFrame, place: Column, min_words: int) -> DataFrame:
+    """Runs of lines that stand in the same order in one earlier place: ``mark`` is first word << 32 | word after the last."""
+    later = lines.join(_first_places(lines, place), "digest").where(place != F.col("first")).distinct()
+    before = Window.partitionBy(*_OWN).orderBy("at")
+    source = F.struct("first.doc_id", "first.text_hash", F.col("first.at") - F.col("at"))
+    follows = (F.lag(F.col("at") + F.col("words")).over(before) == F.col("at")) & (F.lag("source").over(before) == F.col("source"))
+    runs = later.withColumn("source", source).withColumn("opens", F.when(follows, 0).otherwise(1)) \
+        .withColumn("run", F.sum("opens").over(before))
+    return runs.groupBy(*_OWN, "run").agg(F.min("at").cast("long").alias("begin"), F.max(F.col("at") + F.col("words")).alias("end")) \
+        .where(F.col("end") - F.col("begin") >= min_words).select(*_OWN, (F.shiftleft("begin", 32) + F.col("end")).alias("mark"))
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spans: str = "removed") -> DataFrame:
-    """Cut passages of at least ``min_words`` words that occurred earlier, in any document.
-
-    Texts are compared over all documents with A-Z lower-cased and white space ignored: every run of
-    ``min_words`` words, wherever it starts, and every line and sentence.  Of equal ones the one with
-    the least doc_id stays (NULL last; then by text hash and place).  The words of the others are marked,
-    and runs of enough marked words are cut, so several short repeated lines in a row go too; single
-    short repeats, such as a common phrase, stay.  Takes ``doc_id`` and ``text``; returns all columns with
-    ``text`` cleaned, plus ``spans``: the cuts as 0-based code-point offsets in the original text, with
-    their words.  NULL texts stay NULL.  A later copy of a whole long document becomes empty; rows that
+    """Cut every run of at least ``min_words`` words that occurred earlier, in any document.
+
+    Texts are compared over all documents with A-Z lower-cased and white space ignored.  Of equal runs
+    the one with the least doc_id stays (NULL last; then by text hash and place).  Digests of whole lines
+    find most copies.  Around them, runs that start or end inside a line are compared window by window, but
+    only where texts share an anchor.  Shorter repeats, such as a common phrase or line, stay.
+
+    Takes ``doc_id`` and ``text``; returns all columns with ``text`` cleaned, plus ``spans``: the cuts as
+    0-based code-point offsets in the original text, with their words.  An input column of that name is
+    replaced.  NULL texts stay NULL.  A later copy of a whole long document becomes empty; rows that
     repeat both doc_id and text are one document.
     """
     ship_package(docs.sparkSession)
-    own = ["doc_id", "text_hash"]
+    docs = docs.drop(spans)
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-    texts = docs.select(*key, "text")
-    anchors = written(texts.mapInArrow(_list_anchors(min_words), "doc_id long, text_hash long, anchor long"), "anchors")
-    several = written(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    repeated = anchors.join(several, "anchor").groupBy(*own).agg(F.collect_set("anchor").alias("anchors"))
-    passages = written(texts.join(repeated, own, "left").select(*own, "text", "anchors").mapInArrow(
-        _list_passages(min_words), "doc_id long, text_hash long, at int, words int, digest long"), "passages")
-
-    place = F.struct(*own, "at")
-    first = written(passages.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .where("first <> last").select("digest", "first"), "first-places")
-    # A passage that overlaps its own first occurrence is marked from that one's end on.
+    texts, place = docs.select(*key, "text"), F.struct(*_OWN, "at")
+    places = written(texts.mapInArrow(_list_places(min_words), "doc_id long, text_hash long, at int, words int, digest long"), "places")
+    copied = written(_copied_lines(places.where("words > 0"), place, min_words), "copied-lines")
+    anchors = places.where("words = 0").select(*_OWN, "digest")
+    several = anchors.groupBy("digest").count().where("count > 1").select("digest")
+    repeated = written(anchors.join(several, "digest").groupBy(*_OWN).agg(F.collect_set("digest").alias("anchors"))
+                       .join(copied.groupBy(*_OWN).agg(F.collect_list("mark").alias("copied")), _OWN, "left"), "repeated-anchors")
+    discard(places)
+    windows = written(texts.join(repeated, _OWN).select(*_OWN, "text", "anchors", "copied").mapInArrow(
+        _list_windows(min_words), "doc_id long, text_hash long, at int, digest long"), "windows")
+    discard(repeated)
+
+    # A window that overlaps its own first occurrence is marked from that one's end on.
     begin = F.when((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash")),
-                   F.greatest("at", F.col("first.at") + F.col("words"))).otherwise(F.col("at")).cast("long")
-    marks = passages.join(first, "digest").where(place != F.col("first")) \
-        .select(*own, begin.alias("begin"), (F.col("at") + F.col("words")).alias("end")).where("begin < end") \
-        .groupBy(*own).agg(F.collect_set(F.shiftleft("begin", 32) + F.col("end")).alias("_marks"))
+                   F.greatest("at", F.col("first.at") + min_words)).otherwise(F.col("at")).cast("long")
+    later = windows.join(_first_places(windows, place), "digest").where(place != F.col("first")) \
+        .select(*_OWN, begin.alias("begin"), (F.col("at") + min_words).alias("end")).where("begin < end") \
+        .select(*_OWN, (F.shiftleft("begin", 32) + F.col("end")).alias("mark"))
+    marks = written(later.union(copied).groupBy(*_OWN).agg(F.collect_set("mark").alias("_marks")), "marks")
+    discard(windows)
+    discard(copied)
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), key[0].alias("_id"), key[1].alias("_hash"))
     joined = keyed.join(marks.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_marks"), ["_id", "_hash"], "left")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", _SPANS)])

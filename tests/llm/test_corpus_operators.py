@@ -111,6 +111,36 @@ def test_repeats_inside_sentences_are_cut(spark):
     assert got == made | {2: "Elsewhere stands for once.", 4: "begin end"}
 
 
+def test_cuts_match_brute_force(spark):
+    """Made-up texts that share stretches at odd places, repeat themselves, or hold the same short lines in another order."""
+    length, draw = 8, np.random.default_rng(11)
+    pool, texts = [prose(k, 40).replace(".", "").split() for k in range(6)], []
+    for k in range(90):
+        words = []
+        for _ in range(int(draw.integers(1, 6))):
+            source, a = pool[int(draw.integers(6))], int(draw.integers(0, 30))
+            words += [*source[a:a + int(draw.integers(3, 25))], f"own{k}x{len(words)}"]
+        texts.append("".join(w + ("\n" if draw.random() < .15 else " ") for w in words))
+    short = [f"line{k}" for k in range(30)]
+    texts += [texts[5], "ha " * 50, "a b c " * 9, "\n".join(short), "\n".join(reversed(short)), "\n".join(["new", *short[3:20]])]
+    first, want = {}, []
+    for doc, text in enumerate(texts):
+        words = text.split()
+        marked = [False] * len(words)
+        for at in range(len(words) - length + 1):
+            origin = first.setdefault(tuple(words[at:at + length]), (doc, at))
+            if origin != (doc, at):
+                for k in range(max(at, origin[1] + length) if origin[0] == doc else at, at + length):
+                    marked[k] = True
+        runs = re.finditer("1+", "".join("01"[m] for m in marked))
+        gone = {k for run in runs if len(run[0]) >= length for k in range(*run.span())}
+        want.append([w for k, w in enumerate(words) if k not in gone])
+    rows = spark.createDataFrame([(i, t, "r") for i, t in enumerate(texts)], "doc_id long, text string, removed string")
+    got = {r.doc_id: r.text.split() for r in substrings.remove_repeated_passages(rows, length).select("doc_id", "text", "removed").collect()}
+    assert got == dict(enumerate(want))
+    assert sum(map(len, want)) < sum(len(t.split()) for t in texts) / 2
+
+
 def test_quality_rules_match_brute_force(docs, empty):
     for r in rules.quality_rules(docs).select("doc_id", "n_words", "n_repeat_words", "kept", "base_failed").join(
             docs.select("doc_id", "text"), "doc_id").collect():
