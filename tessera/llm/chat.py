@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,15 +72,26 @@ def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
     )).drop("_parts", "_files", "_content", "_head")
 
 
-def read_turn(formatted: Column) -> tuple[Column, Column, Column]:
-    """Role, text and masked text of a formatted turn, read back from its string."""
-    text = formatted["text"]
-    role = F.substring(text, F.lit(len(START) + 1), formatted["header"] - len(START) - 1)
-    role = unescape(F.replace(role, F.lit(BREAK), F.lit("\n")))
-    content = F.substring(text, formatted["header"] + 1, F.length(text) - formatted["header"] - len(END) - 1)
-    loss = F.substring(text, formatted["loss_start"] + 1, formatted["loss_length"])
-    plain = lambda c: unescape(F.replace(c, F.lit(JOINT), F.lit("")))
-    return role, plain(content), plain(loss)
+def _plain(content: Column) -> Column:
+    """The text of a turn's content: pieces are unescaped before they are joined, so no control string can form."""
+    return F.array_join(F.transform(F.split(content, re.escape(JOINT)), unescape), "")
+
+
+def read_turns(text: Column) -> Column:
+    """Role and text of every turn in a training string, found by the template's marks alone."""
+    pieces = F.split(text, re.escape(END) + "\n")
+
+    def turn(piece: Column) -> Column:
+        role = F.substring(piece, F.lit(len(START) + 1), F.locate("\n", piece) - len(START) - 1)
+        return F.struct(unescape(F.replace(role, F.lit(BREAK), F.lit("\n"))).alias("role"),
+                        _plain(F.substring(piece, F.locate("\n", piece) + 1, F.length(piece))).alias("text"))
+
+    return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)
+
+
+def masked_text(formatted: Column) -> Column:
+    """The text under the loss mask of a formatted turn."""
+    return _plain(F.substring(formatted["text"], formatted["loss_start"] + 1, formatted["loss_length"]))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -93,14 +106,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.lit("text").alias("type"), F.coalesce("text", F.lit("")).alias("text"), F.lit(None).cast("string").alias("uri"),
         F.lit(None).cast("int").alias("width"), F.lit(None).cast("int").alias("height"),
         F.lit(None).cast("double").alias("seconds"), F.lit(None).cast("int").alias("pages"))).alias("parts"))
-    made = format_turns(typed)
-    role, text, loss = read_turn(F.col("formatted"))
-    read = made.select("conv_id", F.struct(
-        "turn", role.alias("role"), text.alias("text"), loss.alias("loss"), F.length("formatted.text").alias("chars")).alias("t"))
-    whole = read.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
-    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    masked = F.array_join("turns.loss", "")
+    ordered = format_turns(typed).select("conv_id", F.struct("turn", "role", "formatted").alias("t")) \
+        .groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("made"))
+    whole = ordered.select("conv_id", F.array_join("made.formatted.text", "").alias("text"),
+                           F.array_join(F.transform("made.formatted", masked_text), "").alias("masked"))
+    turns = read_turns(F.col("text"))
+    lines = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return whole.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
-        F.length(masked).cast("long").alias("loss_chars"), F.sha2(masked, 256).alias("loss_sha256"),
-        F.aggregate("turns.chars", F.lit(0).cast("long"), lambda n, c: n + c).alias("formatted_chars"))
+        "conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"), F.sha2("masked", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"))
