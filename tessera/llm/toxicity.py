@@ -20,8 +20,6 @@ from tessera.session import ship_package
 
 #: Labelled documents the model is fitted on, at most.
 TRAINING_ROWS = 12_000
-#: Words and word beginnings in the lexicon, at most; the best supported ones stay.
-LEXICON_ENTRIES = 4000
 THRESHOLD = 0.3
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = "you your yours du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted ustedes".split()
@@ -38,8 +36,8 @@ _STEMS = (4, 5)
 
 def _terms(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of each word, read without disguise, and of its beginnings (a column each)."""
-    for _ in range(3):
-        ends = ends - (_END[data[ends - 1]] & (ends - starts > 1))
+    last = np.maximum.accumulate(np.where(_END[data], -1, np.arange(len(data))))
+    ends = np.maximum(last[ends - 1], starts) + 1  # closing marks don't belong to a word
     clear = _PLAIN[data]
     columns = [word_hashes(clear, starts, ends)]
     columns += [word_hashes(clear, starts, np.minimum(ends, starts + n)) ^ np.uint64(n) for n in _STEMS]
@@ -103,12 +101,14 @@ def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(labelled: DataFrame) -> np.ndarray:
-    """Hashes of words and stems that hardly occur outside toxic texts (``text, label``)."""
+    """Hashes of all words and stems that hardly occur outside toxic texts (``text, label``).
+
+    They come from the bounded training texts only, so the driver can hold them.
+    """
     seen = labelled.select("text", "label").mapInArrow(_list_terms, "term long, label int") \
         .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")) \
         .where((F.col("toxic") >= 3) & (F.col("toxic") >= 0.8 * F.col("texts")))
-    rows = seen.orderBy(F.desc("toxic"), "term").limit(LEXICON_ENTRIES).collect()
-    return np.sort(np.array([r.term for r in rows], dtype=np.int64))
+    return np.sort(np.array([r.term for r in seen.select("term").collect()], dtype=np.int64))
 
 
 def _features(lexicon: np.ndarray):
