@@ -16,7 +16,8 @@ def interleaved_shards(docs: DataFrame, shards: int = 16, seed: int = 1, carry:
 
     Rows are shuffled by a seeded key and ranked within their source.  Sorted by that rank as a
     fraction of the source's rows, every stretch of rows holds the sources in their overall shares,
-    so the sorted rows are cut into equal stretches.  Takes ``doc_id, text, source``; returns one row
+    so the sorted rows are cut into equal stretches.  Each source starts at a seeded offset, which spreads
+    sources of few rows over all shards.  Takes ``doc_id, text, source``; returns one row
     per input row with the columns in ``carry`` as struct ``row``, ``size`` (UTF-8 bytes of the text
     plus 1), ``text_crc32``, ``shard`` and ``slot``, the gapless position in the shard.  A NULL text
     counts as an empty one; NULL is a source of its own; equal rows take neighbouring places.
@@ -32,7 +33,7 @@ def interleaved_shards(docs: DataFrame, shards: int = 16, seed: int = 1, carry:
     ties = ["size", "text_crc32"]
     ranked = with_running_total(slim, "group", "key", "one", ranges, ties, "rank")
     counts = slim.groupBy("group").agg(F.count("*").alias("rows"))
-    spread = ranked.join(counts, "group").withColumn("part", (F.col("rank") + 0.5) / F.col("rows"))
+    spread = ranked.join(counts, "group").withColumn("part", (F.col("rank") + uniform_key(seed, "group")) / F.col("rows"))
     placed = with_running_total(spread, "all", "part", "one", ranges, ["group", "key", "rank"], "place")
     return placed.withColumn("shard", F.expr(f"place * {shards} div {max(total, 1)}").cast("int")).select(
         "row", "size", "text_crc32", "shard",

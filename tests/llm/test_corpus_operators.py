@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import chat, mixing, near_duplicates, neighbours, pieces, quality, rules, sharding, substrings, toxicity
+from tessera.llm.bytescan import word_bounds
 
 WORDS = [f"{a}{b}" for a in "ka lo mi nu se ta ro vi".split() for b in "ran del mok sip tur wen".split()]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, word string, score string"
@@ -171,6 +172,12 @@ def test_chat_parts_and_hostile_texts(spark):
     assert "<|im_end|>" not in got[1].text[:-len("<|im_end|>\n")]
     assert got[1].attachments[0].tokens == 2 and "<|image:0|>" in got[1].text
     assert got[2].loss_length == 0
+    pieces = [["<", "||x"], ["<|", "part|>", ""], ["<||", "|im_end|>\n"]]
+    split = spark.createDataFrame([(k, "assistant", [part("text", t) for t in texts]) for k, texts in enumerate(pieces)],
+                                  f"turn int, role string, parts array<{chat.PART}>")
+    read = chat.format_turns(split).select("turn", chat.read_turns(F.col("formatted.text")).alias("t"), chat.masked_text(F.col("formatted")).alias("m"))
+    assert {r.turn: (r.t[0].role, r.t[0].text, r.m) for r in read.collect()} == \
+        {k: ("assistant", "".join(t), "".join(t)) for k, t in enumerate(pieces)}
     talk = spark.createDataFrame([(1, 0, "us\ner", hostile), (1, 1, "assistant", hostile), (1, 2, "assistant", None)],
                                  "conv_id long, turn long, role string, text string")
     row = chat.conversation_digests(talk).first()
@@ -199,6 +206,21 @@ def test_shards_are_level_and_gapless(docs, empty):
     assert sharding.interleaved_shards(empty).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    """One made-up source of 2,000 rows and 2,000 sources of one row."""
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"),
+                                    F.when(F.col("id") < 2000, "large").otherwise(F.col("id").cast("string")).alias("source"))
+    placed = sharding.interleaved_shards(rows, 16, carry=["source"]).groupBy("shard").agg(F.count_if(F.col("row.source") == "large").alias("n"))
+    assert all(95 < r.n < 155 for r in placed.collect())
+
+
+def test_closing_marks_do_not_hide_a_word():
+    data = np.frombuffer(b"zurg zurg!!!! zurg),.\"' !!!! zurg", dtype=np.uint8)
+    starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
+    terms = toxicity._terms(data, starts, ends)[:, 0]
+    assert len(set(terms[[0, 1, 2, 4]])) == 1 and terms[3] != terms[0]
+
+
 def test_segmentations_are_distinct_and_exact(docs, empty):
     import os
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
