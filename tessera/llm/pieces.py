@@ -33,7 +33,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xBF58476D1CE4E5B9)
 _MASK = (1 << 64) - 1
 _BYTE_COST = -14.0
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 
 
 @dataclass
