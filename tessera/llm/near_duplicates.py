@@ -286,8 +286,9 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     groups = _grouped(docs, shingle_words, percent)
     kept = written(groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("text_hash").alias("_hash"))
                    .select("doc_id", "_hash"), "kept")
-    named = docs.withColumn("_hash", F.xxhash64("text")).join(kept, ["doc_id", "_hash"], "left_semi") \
-        .dropDuplicates(["doc_id", "_hash"]).select(docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    named = docs.select(row, "doc_id", F.xxhash64("text").alias("_hash")).join(kept, ["doc_id", "_hash"], "left_semi") \
+        .dropDuplicates(["doc_id", "_hash"]).select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
     return named.union(docs.where(F.col("doc_id").isNull()))
 
 

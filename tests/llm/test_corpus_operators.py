@@ -48,7 +48,9 @@ def test_near_duplicates(docs, empty):
 def test_unrelated_texts_with_one_id_stay(spark):
     """Made-up rows of two sources that number their texts alike."""
     a, b, c = prose(21, 80), prose(22, 80), prose(23, 80)
-    rows = spark.createDataFrame([(1, a), (1, b), (1, a), (1, a + " more"), (2, b), (2, c), (3, None), (3, c)], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, a), (1, b), (1, a), (1, a + " more"), (2, b), (2, c), (3, None), (3, c)], "doc_id long, text string") \
+        .withColumn("_hash", F.lit("own"))
+    assert near_duplicates.without_near_duplicates(rows, 2).where("_hash = 'own'").count() == 4
     got = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(rows, 2).collect()]
     assert len(got) == 4 and {(1, b), (2, c), (3, None)} < set(got)
     assert {(1, a), (1, a + " more")} & set(got)
