@@ -119,15 +119,19 @@ class Lattice:
         source = np.arange(len(points)) + word
         left = np.zeros(nodes, dtype=np.int64)
         left[source] = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(points))
-        h, alive, found = np.zeros(len(points), dtype=np.uint64), np.arange(len(points)), []
+        coded, found = points.astype(np.uint64) + np.uint64(1), []
         covered = np.zeros(len(points), dtype=bool)
+        # Beginnings of pieces that are still possible: where they start, how far their word goes on, and their hash.
+        alive, room, h = np.arange(len(points)), left[source], np.zeros(len(points), dtype=np.uint64)
         for n, ids in enumerate(vocabulary.whole):
-            alive = alive[left[source[alive]] > n]
-            h[alive] = h[alive] * _BASE + points[alive + n].astype(np.uint64) + np.uint64(1)
-            hit, at = begins[n].find(h[alive])
-            alive, piece = alive[hit], ids[at]
-            whole = alive[piece >= 0]
-            found.append((source[whole], np.full(len(whole), n + 1), piece[piece >= 0]))
+            fits = np.flatnonzero(room > n)
+            alive, room, h = alive[fits], room[fits], h[fits] * _BASE
+            h += coded[alive + n]
+            hit, at = begins[n].find(h)
+            alive, room, h, piece = alive[hit], room[hit], h[hit], ids[at]
+            real = piece >= 0
+            whole = alive[real]
+            found.append((source[whole], np.full(len(whole), n + 1), piece[real]))
             if n == 0:
                 covered[whole] = True
         bare = np.flatnonzero(~covered)
@@ -137,7 +141,7 @@ class Lattice:
         width = 1 + (-1 - piece > 0x7F) + (-1 - piece > 0x7FF) + (-1 - piece > 0xFFFF)
         cost = np.where(piece >= 0, vocabulary.cost[np.maximum(piece, 0)], _BYTE_COST * width)
         rest = np.zeros(nodes)  # log-mass of all ways from a node to the end of its word
-        order = np.lexsort((tail, left[tail]))
+        order = np.argsort(left[tail] * nodes + tail)
         tail, step, piece, cost = tail[order], step[order], piece[order], cost[order]
         edges = np.flatnonzero(np.diff(left[tail], prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
@@ -306,26 +310,30 @@ def _words(data: np.ndarray, offsets: np.ndarray):
     return full, chars + 1, words, first
 
 
-def _ids(codes: np.ndarray, vocabulary: Pieces) -> np.ndarray:
-    """Piece ids; a negative code is a code point that becomes byte pieces."""
+def _ids(codes: np.ndarray, vocabulary: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids, and how many each code has: a negative one is a code point that becomes byte pieces."""
+    size = np.ones(len(codes), dtype=np.int64)
     bare = np.flatnonzero(codes < 0)
-    if not len(bare):
-        return codes
     spelled = [list(chr(-1 - c).encode()) for c in codes[bare]]
-    size = np.ones(len(codes), dtype=np.int64)
     size[bare] = [len(b) for b in spelled]
     out = np.repeat(codes, size)
     begin = np.cumsum(size) - size
     for at, letters in zip(begin[bare], spelled):
         out[at:at + len(letters)] = vocabulary.byte_ids[letters]
-    return out
+    return out, size
 
 
-def decode(ids: np.ndarray, vocabulary: Pieces) -> bytes:
-    """The text of a segmentation: the bytes of its pieces without the space put in front."""
+def _texts(ids: np.ndarray, edges: np.ndarray, vocabulary: Pieces) -> list[bytes]:
+    """The texts of segmentations that lie between ``edges``: the bytes of their pieces without the space put in front."""
     size = vocabulary.start[ids + 1] - vocabulary.start[ids]
-    take = np.repeat(vocabulary.start[ids] - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
-    return vocabulary.data[take].tobytes()[1:]
+    upto = np.concatenate([[0], np.cumsum(size)])
+    data = vocabulary.data[np.repeat(vocabulary.start[ids] - upto[:-1], size) + np.arange(upto[-1])]
+    return [data[a + 1:b].tobytes() for a, b in zip(upto[edges[:-1]], upto[edges[1:]])]
+
+
+def decode(ids: np.ndarray, vocabulary: Pieces) -> bytes:
+    """The text of one segmentation."""
+    return _texts(ids, np.array([0, len(ids)]), vocabulary)[0]
 
 
 def _encoder(vocabulary: Pieces, samples: int):
@@ -341,13 +349,13 @@ def _encoder(vocabulary: Pieces, samples: int):
                     if paths is None:
                         limit[active] = last[active]
                         break
-                    made.append((active, [_ids(lattice.piece[p], vocabulary) for p in paths], log_p))
-                for number, (active, ids, log_p) in enumerate(made):
+                    ids, size = _ids(lattice.piece[np.concatenate(paths)], vocabulary)
+                    made.append((active, ids, np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, paths)])], log_p))
+                for number, (active, ids, edges, log_p) in enumerate(made):
                     with np.errstate(over="ignore"):
                         inclusion = -np.expm1(-np.exp(log_p - limit[active]))
-                    exact = [decode(x, vocabulary) == data[offsets[r]:offsets[r + 1]].tobytes() for r, x in zip(active, ids)]
-                    flat = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)),
-                                                    pa.array(np.concatenate(ids).astype(np.int32)))
+                    exact = [text == data[offsets[r]:offsets[r + 1]].tobytes() for r, text in zip(active, _texts(ids, edges, vocabulary))]
+                    flat = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids.astype(np.int32)))
                     rows = pa.array(active + row)
                     yield pa.RecordBatch.from_arrays(
                         [*(c.take(rows) for c in batch.columns[:-2]), pa.array(np.full(len(active), number + 1, np.int32)), flat,
