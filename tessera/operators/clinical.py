@@ -7,6 +7,8 @@ behind a size cap, and encoding is then a single projection with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,8 +131,8 @@ def collect_vocabulary(vocabulary: DataFrame, limit: int | None = None) -> list[
     return [(r.column_name, r.level) for r in sorted(rows, key=lambda r: r.position)]
 
 
-def encode(rows: DataFrame, vocab: list[tuple[str, str]]) -> DataFrame:
-    """Encoded feature rows: key, indicators in vocabulary order, numerics, 0/1 label.
+def encode(rows: DataFrame, vocab: list[tuple[str, str]], carry: Sequence[str] = ()) -> DataFrame:
+    """Encoded feature rows: key, indicators in vocabulary order, numerics, 0/1 label, columns in ``carry``.
 
     Values unseen at fit time give all-zero indicators.  Numerics that are
     missing or not numbers become 0.0; the label maps Dead to 1, Alive and
@@ -148,7 +150,7 @@ def encode(rows: DataFrame, vocab: list[tuple[str, str]]) -> DataFrame:
     label = F.when(is_missing(F.col(LABEL)), F.lit(0))
     for text, code in LABEL_CODES.items():
         label = label.when(F.col(LABEL) == text, F.lit(code))
-    return rows.select(F.col(KEY), *indicators, *numerics, label.cast("int").alias("survivalstatus"))
+    return rows.select(F.col(KEY), *indicators, *numerics, label.cast("int").alias("survivalstatus"), *carry)
 
 
 def missing_profile(clinical: DataFrame) -> DataFrame:
