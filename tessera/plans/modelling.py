@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.joins import materialize
 from tessera.functions.records import live_records
 from tessera.operators import clinical as C
 from tessera.operators.dataset import KEY, LABEL, build_dataset
@@ -86,9 +87,15 @@ class Fit:
 
 
 def fit_projection(spark: SparkSession, tables_dir: str, seed: int = 0) -> Fit:
-    """Split, standardisation and PCA; the dataset is persisted for the stages that follow."""
+    """Split, standardisation and PCA of the multimodal dataset of a table folder."""
     vocabulary = clinical_vocabulary(TableFolder(spark, tables_dir))
-    ds = multimodal_dataset(spark, tables_dir, vocabulary).persist()
+    return fit_dataset(multimodal_dataset(spark, tables_dir, vocabulary), vocabulary, seed)
+
+
+def fit_dataset(dataset: DataFrame, vocabulary: list[tuple[str, str]], seed: int = 0) -> Fit:
+    """Split, standardisation and PCA; the dataset is persisted for the stages that follow."""
+    spark = dataset.sparkSession
+    ds = dataset.persist()
     features = feature_names(ds)
     labelled = ds.where(F.col(LABEL).isNotNull()).select(KEY, F.col(LABEL).alias("label"))
     split = split_rows(labelled, KEY, "label", seed).persist()
@@ -185,12 +192,22 @@ class Trained:
     scores: DataFrame
     folder: str
 
+    def release(self) -> None:
+        """Free the cached rows; everything saved in ``folder`` stays."""
+        for cached in (self.scores, self.fit.split, self.fit.dataset):
+            cached.unpersist()
+
 
 def train_model(spark: SparkSession, tables_dir: str, folder: str | None = None,
                 seed: int = 0) -> Trained:
-    """Fit everything on the training split, save the artefacts and test predictions in a new ``folder``."""
+    """Fit the survival model of a table folder; see ``train_fitted``."""
+    return train_fitted(fit_projection(spark, tables_dir, seed), folder, seed)
+
+
+def train_fitted(f: Fit, folder: str | None = None, seed: int = 0) -> Trained:
+    """Fit the trees on the training split, save the artefacts and test predictions in a new ``folder``."""
+    spark = f.dataset.sparkSession
     folder = folder or new_work_path(spark, "survival-model")
-    f = fit_projection(spark, tables_dir, seed)
     scores = _scores(f).persist()
     n_train = f.split.where("split = 'train'").count()
     model = fit_trees(scores.where("split = 'train'"), n_train, seed)
@@ -246,7 +263,12 @@ def train_evaluate_model(spark: SparkSession, tables_dir: str, folder: str | Non
 
     The saved model is loaded again and must score the test rows exactly as the trained one did.
     """
-    t = train_model(spark, tables_dir, folder)
+    return evaluate_model(train_model(spark, tables_dir, folder))
+
+
+def evaluate_model(t: Trained) -> DataFrame:
+    """Write the training curve and exports, check the saved model and report held-out metrics in one row."""
+    spark = t.scores.sparkSession
     training_curve(t).write.parquet(f"{t.folder}/training_curve")
     export_training_files(t, f"{t.folder}/export")
     preds = spark.read.parquet(f"{t.folder}/test_predictions")
@@ -254,7 +276,12 @@ def train_evaluate_model(spark: SparkSession, tables_dir: str, folder: str | Non
     differing = differing_scores(preds, again).first()
     if differing.n_mismatch:
         raise RuntimeError(f"the reloaded model scores {differing.n_mismatch} of {differing.n_rows} test rows differently")
-    m = M.classification_metrics(preds)
+    return held_out_metrics(t)
+
+
+def held_out_metrics(t: Trained) -> DataFrame:
+    """Split sizes, component count and metrics of the stored test predictions, in one row."""
+    m = M.classification_metrics(t.scores.sparkSession.read.parquet(f"{t.folder}/test_predictions"))
     sizes = t.fit.split.agg(*[F.count_if(F.col("split") == s).alias(f"n_{s}")
                               for s in ("train", "validation", "test")])
     return sizes.join(m, how="left").select(
@@ -263,6 +290,34 @@ def train_evaluate_model(spark: SparkSession, tables_dir: str, folder: str | Non
         F.col("recall_weighted").alias("recall"), F.col("f1_weighted").alias("f1"), "f1_positive")
 
 
+#: Feature sets that ``modality_comparison`` knows: the modalities of the manifest, joined by hyphens.
+DATA_TYPES = ("genomic", "genomic-clinical", "genomic-clinical-imaging")
+
+
+def modality_comparison(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...] = DATA_TYPES,
+                        seed: int = 0) -> DataFrame:
+    """Held-out metrics of one survival model per feature set, to see what each modality adds.
+
+    The split depends on the seed, keys and labels alone, so every model is fitted and tested on the same subjects.
+    """
+    unknown = [d for d in data_types if d not in DATA_TYPES]
+    if unknown:
+        raise ValueError(f"unknown data types {unknown}; expected some of {DATA_TYPES}")
+    vocabulary = clinical_vocabulary(TableFolder(spark, tables_dir))
+    dataset = materialize(multimodal_dataset(spark, tables_dir, vocabulary).where(F.col(LABEL).isNotNull()))
+    modality = {r.feature_name: r.modality for r in build_manifest(spark, dataset).collect()}
+    rows = []
+    for data_type in data_types:
+        features = [f for f, m in modality.items() if m in data_type.split("-")]
+        t = train_fitted(fit_dataset(dataset.select(KEY, LABEL, *features), vocabulary, seed), seed=seed)
+        m = held_out_metrics(t).first()
+        rows.append((data_type, len(features), m.n_train, m.n_test, m.n_components,
+                     m.accuracy, m.precision, m.recall, m.f1, m.f1_positive))
+        t.release()
+    return spark.createDataFrame(rows, "data_type string, n_features int, n_train long, n_test long, n_components int, "
+                                       "accuracy double, precision double, recall double, f1 double, f1_positive double")
+
+
 def batch_scoring(spark: SparkSession, tables_dir: str, folder: str | None = None,
                   out_path: str | None = None) -> DataFrame:
     """Score every dataset row with saved artefacts (trained first when none are given)."""
