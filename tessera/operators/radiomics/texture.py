@@ -1,14 +1,17 @@
 """Texture relations of the ROI: neighbour pairs, runs, zones, dependence, tone differences.
 
-Voxel keys are ``(subject, k, r, c)``.  Every relation is an equi-join or a
-window keyed by subject *and* position, so one large region spreads over
-all tasks instead of sitting in one.
+Voxel keys are ``(subject, k, r, c)``.  Every relation is grouped by subject *and* position, so one
+large region spreads over all tasks instead of sitting in one, and no task holds more than a few
+planes of one image.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,91 +23,154 @@ _log = logging.getLogger(__name__)
 DIRECTIONS = [(dk, dr, dc) for dk in (-1, 0, 1) for dr in (-1, 0, 1) for dc in (-1, 0, 1)
               if (dk, dr, dc) != (0, 0, 0) and next(x for x in (dk, dr, dc) if x != 0) > 0]
 DIR_COLS = ["dk", "dr", "dc"]
+# Slices, or other planes through an image, that a task looks at together.
+PLANES = 16
 # Bits per coordinate in a voxel's packed id (slices, rows and columns below 2**20).
 _BITS = 20
 
 
-def _directions() -> F.Column:
-    return F.explode(F.array(*[F.struct(F.lit(a).alias("dk"), F.lit(b).alias("dr"),
-                                        F.lit(c).alias("dc")) for a, b, c in DIRECTIONS]))
+def packed_rows(voxels: DataFrame) -> DataFrame:
+    """One row per image row of a region, with the columns ``c`` of its voxels and their grey levels as arrays."""
+    return voxels.groupBy("subject", "k", "r").agg(F.collect_list(F.struct("c", "level")).alias("v")) \
+        .select("subject", "k", "r", F.col("v.c").alias("c"), F.col("v.level").alias("level"))
 
 
-def neighbour_pairs(voxels: DataFrame) -> DataFrame:
-    """Every pair of ROI voxels ``a`` and ``b = a + offset`` for the 13 offsets."""
-    a = voxels.select("subject", "k", "r", "c", F.col("level").alias("la"),
-                      _directions().alias("d")).select(
-        "subject", "k", "r", "c", "la", "d.dk", "d.dr", "d.dc")
-    b = voxels.select("subject", F.col("k").alias("bk"), F.col("r").alias("br"),
-                      F.col("c").alias("bc"), F.col("level").alias("lb"))
-    cond = ((a.subject == b.subject) & (a.k + a.dk == b.bk) & (a.r + a.dr == b.br)
-            & (a.c + a.dc == b.bc))
-    return a.join(b, cond).select(a.subject, "k", "r", "c", "la", "dk", "dr", "dc",
-                                  "bk", "br", "bc", "lb")
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into the session's number of shuffle partitions.
 
-
-def pair_ends(pairs: DataFrame) -> DataFrame:
-    """Both voxels of every pair with their own level and the other's (``nb``), from one read of the pairs."""
-    first = F.struct("k", "r", "c", F.col("la").alias("level"), F.col("lb").alias("nb"))
-    second = F.struct(F.col("bk").alias("k"), F.col("br").alias("r"), F.col("bc").alias("c"),
-                      F.col("lb").alias("level"), F.col("la").alias("nb"))
-    return pairs.select("subject", F.explode(F.array(first, second)).alias("v")).select("subject", "v.*")
+    Packed rows take much more work than their few bytes suggest, so small partitions shouldn't be merged.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _unpacked(pdf: pd.DataFrame, place: str) -> tuple[np.ndarray, ...]:
+    """``place``, row, column and level of every voxel in some packed rows."""
+    n = pdf["c"].map(len).to_numpy()
+    return (np.repeat(pdf[place].to_numpy(), n), np.repeat(pdf["r"].to_numpy(), n),
+            np.concatenate(pdf["c"].to_numpy()), np.concatenate(pdf["level"].to_numpy()).astype(np.int64))
+
+
+def _tally(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct rows of some columns of non-negative integers, and how often each occurs."""
+    sizes = [int(c.max(initial=0)) + 1 for c in columns]
+    rows, n = np.unique(np.ravel_multi_index(columns, sizes), return_counts=True)
+    return *np.unravel_index(rows, sizes), n
+
+
+def _by_direction(tally: tuple[np.ndarray, ...]) -> dict[str, np.ndarray]:
+    """Output columns of a tally whose first column numbers the directions."""
+    way, i, j, n = tally
+    return dict(zip(DIR_COLS, np.array(DIRECTIONS)[way].T)) | {"i": i, "j": j, "n": n}
+
+
+_COUNTS = "subject string, kind string, dk int, dr int, dc int, i int, j int, n long, s double"
+
+
+def _block_neighbours(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """What the voxels of a block of slices see in their 26 neighbours; the slices next to the block come along."""
+    subject, block = key
+    layer, r, c, level = _unpacked(pdf, "k")
+    layer, r, c = layer - block * PLANES + 1, r - r.min() + 1, c - c.min() + 1
+    grid = np.zeros((PLANES + 2, r.max() + 2, c.max() + 2), dtype=np.int64)
+    grid[layer, r, c] = level
+    inside = (layer > 0) & (layer <= PLANES)
+    layer, r, c, own = (x[inside] for x in (layer, r, c, level))
+    same, known, total = (np.zeros(len(own), dtype=np.int64) for _ in range(3))
+    pairs = []
+    for offset in itertools.product((-1, 0, 1), repeat=3):
+        if offset == (0, 0, 0):
+            continue
+        other = grid[layer + offset[0], r + offset[1], c + offset[2]]
+        there = other > 0
+        same, known, total = same + (other == own), known + there, total + other
+        if offset in DIRECTIONS:
+            pairs.append((np.full(there.sum(), DIRECTIONS.index(offset)), own[there], other[there]))
+    dependence = dict(zip("ijn", _tally(own, 1 + same)))
+    seen = known > 0
+    levels, at, n = np.unique(own[seen], return_inverse=True, return_counts=True)
+    tone = {"i": levels, "n": n, "s": np.bincount(at, np.abs(own[seen] - total[seen] / known[seen]), len(levels))}
+    return pd.concat([pd.DataFrame({"kind": kind} | columns) for kind, columns in (
+        ("pair", _by_direction(_tally(*map(np.concatenate, zip(*pairs))))), ("dependence", dependence), ("tone", tone))]) \
+        .reindex(columns=["kind", *DIR_COLS, "i", "j", "n", "s"]).fillna(0).assign(subject=subject)
+
+
+def neighbour_counts(voxels: DataFrame) -> DataFrame:
+    """Everything that co-occurrence, dependence and tone difference need to know about neighbours, as counts.
+
+    Image rows are packed into arrays and grouped into blocks of slices.  Only the slices at a block's border
+    are copied, to the block next to them, and a task holds one block of one region.
+    ``kind`` tells the counts apart: ``pair`` (levels ``i`` and ``j`` at an offset), ``dependence`` (level ``i`` with
+    ``j - 1`` equal neighbours) and ``tone`` (``n`` voxels of level ``i`` with neighbours, ``s`` their summed
+    difference from the neighbours' mean).  A block's counts are partial: sum them.
+    """
+    ship_package(voxels.sparkSession)
+    near = F.array_distinct(F.array(*[F.floor((F.col("k") + d) / PLANES) for d in (-1, 0, 1)]))
+    blocks = packed_rows(voxels).select("*", F.explode(near).alias("block"))
+    return _spread(blocks, "subject", "block").groupBy("subject", "block").applyInPandas(_block_neighbours, _COUNTS)
 
 
-def glcm_counts(pairs: DataFrame) -> DataFrame:
+def glcm_counts(counts: DataFrame) -> DataFrame:
     """Symmetric co-occurrence counts per subject, direction and level pair."""
-    one = pairs.groupBy("subject", *DIR_COLS, "la", "lb").agg(F.count(F.lit(1)).alias("n"))
-    ways = F.explode(F.array(F.struct(F.col("la").alias("i"), F.col("lb").alias("j")),
-                             F.struct(F.col("lb").alias("i"), F.col("la").alias("j"))))
-    both = one.select("subject", *DIR_COLS, "n", ways.alias("w")).select("subject", *DIR_COLS, "w.i", "w.j", "n")
-    return both.groupBy("subject", *DIR_COLS, "i", "j").agg(F.sum("n").alias("n")) \
-        .select("subject", *[F.col(c).cast("int") for c in DIR_COLS], "i", "j",
-                F.col("n").cast("long"))
+    ways = F.explode(F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    both = counts.where("kind = 'pair'").select("subject", *DIR_COLS, "n", ways.alias("w"))
+    return both.groupBy("subject", *DIR_COLS, F.col("w.i").alias("i"), F.col("w.j").alias("j")).agg(F.sum("n").alias("n"))
 
 
-def glrlm_runs(voxels: DataFrame) -> DataFrame:
-    """Runs of equal level along each direction, counted per subject, level and length.
-
-    Each voxel is placed on its line for every direction (line key = the
-    voxel minus t times the offset, t the coordinate of the offset's first
-    nonzero component); consecutive t within (line, level) are one run.
-    """
-    d = voxels.select("subject", "k", "r", "c", "level", _directions().alias("d")) \
-        .select("subject", "k", "r", "c", "level", "d.dk", "d.dr", "d.dc")
-    t = F.when(F.col("dk") != 0, F.col("k")).when(F.col("dr") != 0, F.col("r")).otherwise(F.col("c"))
-    d = d.select("subject", *DIR_COLS, "level", t.alias("t"),
-                 (F.col("k") - t * F.col("dk")).alias("lk"), (F.col("r") - t * F.col("dr")).alias("lr"),
-                 (F.col("c") - t * F.col("dc")).alias("lc"))
-    line = ["subject", *DIR_COLS, "lk", "lr", "lc", "level"]
-    w = Window.partitionBy(*line).orderBy("t")
-    runs = d.select(*line, (F.col("t") - F.row_number().over(w)).alias("island")) \
-        .groupBy(*line, "island").agg(F.count(F.lit(1)).alias("j"))
-    return runs.groupBy("subject", *DIR_COLS, F.col("level").alias("i"), "j") \
-        .agg(F.count(F.lit(1)).alias("n")) \
-        .select("subject", *[F.col(c).cast("int") for c in DIR_COLS], F.col("i").cast("int"),
-                F.col("j").cast("int"), "n")
-
-
-def dependence(voxels: DataFrame, pairs: DataFrame) -> DataFrame:
+def dependence(counts: DataFrame) -> DataFrame:
     """Voxels per subject, level and dependence size (1 + same-level neighbours)."""
-    voxel = ["subject", "k", "r", "c", "level"]
-    same = pair_ends(pairs.where(F.col("la") == F.col("lb"))).select(*voxel)
-    # every voxel once for itself and once per equal neighbour
-    size = voxels.select(*voxel).unionByName(same).groupBy(*voxel).agg(F.count(F.lit(1)).alias("j"))
-    return size.groupBy("subject", F.col("level").alias("i"), F.col("j").cast("int").alias("j")) \
-        .agg(F.count(F.lit(1)).alias("n")).select("subject", F.col("i").cast("int"), "j", "n")
+    return counts.where("kind = 'dependence'").groupBy("subject", "i", "j").agg(F.sum("n").alias("n"))
 
 
-def ngtdm_table(voxels: DataFrame, pairs: DataFrame) -> DataFrame:
+def ngtdm_table(counts: DataFrame) -> DataFrame:
     """Per subject and level: counted voxels, their share and summed |level - neighbour mean|."""
-    per_voxel = pair_ends(pairs).groupBy("subject", "k", "r", "c", "level").agg(F.avg("nb").alias("A"))
-    per_level = per_voxel.groupBy("subject", F.col("level").alias("i")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.abs(F.col("level") - F.col("A"))).alias("s"))
+    per_level = counts.where("kind = 'tone'").groupBy("subject", "i").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     total = F.sum("n").over(Window.partitionBy("subject"))
-    return per_level.select("subject", F.col("i").cast("int"), "n", (F.col("n") / total).alias("p"), "s")
+    return per_level.select("subject", "i", "n", (F.col("n") / total).alias("p"), "s")
+
 
+def _run_lengths(grid: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """Level and length of every run that goes one line down its sheet and ``shift`` columns aside at each step.
 
-def _pack(k, r, c):
-    return (k.cast("long") * (1 << (2 * _BITS)) + r.cast("long") * (1 << _BITS) + c.cast("long"))
+    The axes are line, sheet and column.  An empty column on either side keeps runs from going round the edge.
+    """
+    length, first = (grid > 0).astype(np.int64), grid > 0
+    for t in range(len(grid) - 2, -1, -1):
+        goes_on = (np.roll(grid[t + 1], -shift, axis=-1) == grid[t]) & (grid[t] > 0)
+        length[t] += goes_on * np.roll(length[t + 1], -shift, axis=-1)
+        first[t + 1] &= ~np.roll(goes_on, shift, axis=-1)
+    return grid[first], length[first]
+
+
+def _sheet_runs(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Runs inside a block of sheets; a sheet has the rows that follow each other at one row offset."""
+    subject, dk, dr, block = key
+    t, _, c, level = _unpacked(pdf, "t")
+    sheet = np.repeat(pdf["sheet"].to_numpy(), pdf["c"].map(len).to_numpy()) - block * PLANES
+    grid = np.zeros((t.max() - t.min() + 1, PLANES, c.max() - c.min() + 3), dtype=np.int64)
+    grid[t - t.min(), sheet, c - c.min() + 1] = level
+    runs = [((dk, dr, dc), _run_lengths(grid, dc)) for dc in (-1, 0, 1)]
+    if dk == 0:
+        runs.append(((0, 0, 1), _run_lengths(grid.transpose(2, 1, 0), 0)))
+    columns = [(np.full(len(levels), DIRECTIONS.index(d)), levels, lengths) for d, (levels, lengths) in runs]
+    return pd.DataFrame({"subject": subject} | _by_direction(_tally(*map(np.concatenate, zip(*columns)))))
+
+
+def glrlm_runs(voxels: DataFrame) -> DataFrame:
+    """Runs of equal level along each direction, counted per subject, level and length.
+
+    The 13 directions lie in four families of sheets: rows of one slice, and rows that go up one slice and
+    move by -1, 0 or 1 image rows.  So packed rows are copied four times, and a task holds a block of sheets,
+    each no larger than a plane through the image.
+    """
+    ship_package(voxels.sparkSession)
+    sheets = [(0, 1, F.col("k"), F.col("r"))] + [(1, dr, F.col("r") - dr * F.col("k"), F.col("k")) for dr in (-1, 0, 1)]
+    sheet = F.explode(F.array(*[F.struct(F.lit(dk).alias("dk"), F.lit(dr).alias("dr"), at.alias("sheet"), t.alias("t"))
+                                for dk, dr, at, t in sheets])).alias("f")
+    rows = packed_rows(voxels).select("subject", "r", "c", "level", sheet).select("subject", "r", "c", "level", "f.*")
+    family = ["subject", "dk", "dr", "block"]
+    runs = _spread(rows.withColumn("block", F.floor(F.col("sheet") / PLANES)), *family).groupBy(*family).applyInPandas(
+        _sheet_runs, "subject string, dk int, dr int, dc int, i int, j int, n long")
+    return runs.groupBy("subject", *DIR_COLS, "i", "j").agg(F.sum("n").alias("n"))
 
 
 _SLICE_OUT = "subject string, k int, r int, c int, level int, comp long"
@@ -118,8 +184,6 @@ def _label_slice(pdf):
     sweep takes the minimum over the eight in-plane neighbours of equal
     level, then jumps every label to its label's label.
     """
-    import numpy as np
-    import pandas as pd
     r = pdf["r"].to_numpy()
     c = pdf["c"].to_numpy()
     lev = pdf["level"].to_numpy()

@@ -57,13 +57,9 @@ class RoiInputs:
         self.voxels = R.roi_voxels(self.rs)
         if persist:
             self.voxels = self.voxels.persist()
-        self._pairs = None
 
-    @property
-    def pairs(self) -> DataFrame:
-        if self._pairs is None:
-            self._pairs = TX.neighbour_pairs(self.voxels)
-        return self._pairs
+    def neighbours(self) -> DataFrame:
+        return TX.neighbour_counts(self.voxels)
 
     def spacing(self) -> DataFrame:
         return R.spacing(self.rs)
@@ -98,12 +94,12 @@ def shape_moment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def glcm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symmetric co-occurrence counts per subject and direction."""
-    return TX.glcm_counts(RoiInputs(spark, tables_dir).pairs)
+    return TX.glcm_counts(RoiInputs(spark, tables_dir).neighbours())
 
 
 def glcm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 24 co-occurrence features per subject, averaged over directions."""
-    return TF.glcm_features(TX.glcm_counts(RoiInputs(spark, tables_dir).pairs))
+    return TF.glcm_features(TX.glcm_counts(RoiInputs(spark, tables_dir).neighbours()))
 
 
 def glrlm_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,26 +127,23 @@ def glszm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gldm_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voxels per subject, level and dependence size."""
-    x = RoiInputs(spark, tables_dir)
-    return TX.dependence(x.voxels, x.pairs)
+    return TX.dependence(RoiInputs(spark, tables_dir).neighbours())
 
 
 def gldm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 14 dependence features per subject."""
     x = RoiInputs(spark, tables_dir)
-    return TF.gldm_features(TX.dependence(x.voxels, x.pairs), x.voxels)
+    return TF.gldm_features(TX.dependence(x.neighbours()), x.voxels)
 
 
 def ngtdm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbourhood grey-tone difference table per subject and level."""
-    x = RoiInputs(spark, tables_dir)
-    return TX.ngtdm_table(x.voxels, x.pairs)
+    return TX.ngtdm_table(RoiInputs(spark, tables_dir).neighbours())
 
 
 def ngtdm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five tone-difference features per subject."""
-    x = RoiInputs(spark, tables_dir)
-    return TF.ngtdm_features(TX.ngtdm_table(x.voxels, x.pairs))
+    return TF.ngtdm_features(TX.ngtdm_table(RoiInputs(spark, tables_dir).neighbours()))
 
 
 def image_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,18 +172,18 @@ def wide_features(x: RoiInputs, volume_prefix: str = "volumes",
     """
     spark = x.spark
     voxels = x.voxels
-    pairs = x.pairs.persist()
+    neighbours = x.neighbours().persist()
     levels = R.level_histogram(voxels)
     spacing = x.spacing()
     parts = [
         FO.firstorder_features(voxels, levels, spacing),
         SH.moment_features(voxels, spacing),
         surface_features(x),
-        TF.glcm_features(TX.glcm_counts(pairs)),
+        TF.glcm_features(TX.glcm_counts(neighbours)),
         TF.glrlm_features(TX.glrlm_runs(voxels), voxels),
         TF.glszm_features(TX.size_zones(spark, voxels), voxels),
-        TF.gldm_features(TX.dependence(voxels, pairs), voxels),
-        TF.ngtdm_features(TX.ngtdm_table(voxels, pairs)),
+        TF.gldm_features(TX.dependence(neighbours), voxels),
+        TF.ngtdm_features(TX.ngtdm_table(neighbours)),
     ]
     diag = R.diagnostics(x.rs, voxels)
     depth = x.slices.groupBy("subject").agg(F.max("depth").alias("_depth"),

@@ -42,7 +42,7 @@ def test_firstorder_hand_case(slice4, spacing1):
 
 
 def test_glcm_hand_case(slice4):
-    counts = TX.glcm_counts(TX.neighbour_pairs(slice4)).collect()
+    counts = TX.glcm_counts(TX.neighbour_counts(slice4)).collect()
     assert all(r.dk == 0 for r in counts)
     horiz = {(r.i, r.j): r.n for r in counts if (r.dr, r.dc) == (0, 1)}
     want = [[4, 2, 1, 0], [2, 4, 0, 0], [1, 0, 6, 1], [0, 0, 1, 2]]
@@ -110,9 +110,8 @@ def test_roi_counts_match_mask_check(spark, sf001, roi):
 
 def test_dependence_and_ngtdm_brute_force(roi):
     x, vox = roi
-    dep = x.voxels.sparkSession.createDataFrame([], "x int")  # keeps the session alive
-    dep = TX.dependence(x.voxels, x.pairs).toPandas()
-    ng = TX.ngtdm_table(x.voxels, x.pairs).toPandas()
+    dep = TX.dependence(x.neighbours()).toPandas()
+    ng = TX.ngtdm_table(x.neighbours()).toPandas()
     for subject in sorted(vox.subject.unique())[:3]:
         g = _grid(vox, subject)
         want_dep = Counter()
@@ -156,6 +155,33 @@ def test_zones_brute_force(spark, roi):
         assert got == dict(want)
 
 
+def test_pairs_and_runs_brute_force(spark):
+    """Made-up regions with gaps, single voxels and a long run through many slices, walked voxel by voxel."""
+    draw = np.random.default_rng(8)
+    grids = {s: {(k, r, c): int(draw.integers(1, 4)) for k in range(6) for r in range(3, 9) for c in range(5, 12) if draw.random() < share}
+             for s, share in (("full", 1.0), ("sparse", 0.3), ("half", 0.6))}
+    grids["tube"] = {(k, k + 2, 40 - k): 2 for k in range(30)} | {(90, 1, 1): 7}
+    voxels = spark.createDataFrame([(s, k, r, c, lv) for s, g in grids.items() for (k, r, c), lv in g.items()],
+                                   "subject string, k int, r int, c int, level int")
+    pairs, runs = Counter(), Counter()
+    for s, g in grids.items():
+        for v, lv in g.items():
+            for d in TX.DIRECTIONS:
+                step = lambda n: tuple(x + n * y for x, y in zip(v, d))
+                if step(1) in g:
+                    pairs[(s, *d, lv, g[step(1)])] += 1
+                    pairs[(s, *d, g[step(1)], lv)] += 1
+                if g.get(step(-1)) != lv:
+                    runs[(s, *d, lv, next(n for n in itertools.count(1) if g.get(step(n)) != lv))] += 1
+    assert {tuple(r)[:-1]: r.n for r in TX.glcm_counts(TX.neighbour_counts(voxels)).collect()} == pairs
+    assert {tuple(r)[:-1]: r.n for r in TX.glrlm_runs(voxels).collect()} == runs
+
+
+def test_no_neighbours_without_voxels(spark, slice4):
+    none = slice4.where("false")
+    assert TX.neighbour_counts(none).count() == TX.glrlm_runs(none).count() == 0
+
+
 def test_runs_law(roi):
     x, vox = roi
     runs = TX.glrlm_runs(x.voxels).toPandas()
