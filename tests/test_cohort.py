@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import associations, clinical, survival
+from tessera.operators import associations, clinical, leakage, survival
 from tessera.plans import cohort, tabular
 from tessera.sources.tables import CLINICAL_SCHEMA
 
@@ -89,3 +89,22 @@ def test_drift_keeps_the_vocabulary(spark, sf001):
     drift, fitted = tabular.clinical_export_drift(spark, sf001), tabular.one_hot_vocabulary(spark, sf001)
     known = drift.where(F.col("n_known") > 0).select("column_name", "level", "n_known")
     assert sorted(map(tuple, known.collect())) == sorted(map(tuple, fitted.select("column_name", "level", "n_rows").collect()))
+
+
+def test_auc_counts_pairs(spark):
+    """Made-up rows with ties, repeats, a constant feature and one that gives the label away."""
+    draw = np.random.default_rng(6)
+    rows = [(int(y), float(draw.integers(0, 5)), 1.0, float(y)) for y in draw.integers(0, 2, 40)]
+    table = spark.createDataFrame(rows + rows[:3], "y int, a double, flat double, tell double")
+    got = {r.feature: r.auc for r in leakage.single_feature_auc(table, ["a", "flat", "tell"], "y").collect()}
+    pairs = [(one[1] > zero[1]) + (one[1] == zero[1]) / 2 for one in rows + rows[:3] if one[0] for zero in rows + rows[:3] if not zero[0]]
+    assert got == pytest.approx({"a": sum(pairs) / len(pairs), "flat": 0.5, "tell": 1.0})
+    for condition in ("y = 1", "false"):
+        assert [r.auc for r in leakage.single_feature_auc(table.where(condition), ["a", "flat"], "y").collect()] == [None, None]
+
+
+def test_audit_marks_removed_features(spark, sf001):
+    rows = {r.feature: r for r in cohort.leakage_audit(spark, sf001).collect()}
+    kept = set(tabular.genomic_clinical_dataset(spark, sf001).columns)
+    assert rows and all(r.removed == (f not in kept) and 0 <= r.separation <= 1 for f, r in rows.items())
+    assert rows["timetodeathdays"].removed
