@@ -278,3 +278,40 @@ def test_roi_slices_shuffle_path_matches_broadcast(spark, sf001, monkeypatch):
     assert [list(x) for x in a.roi_idx] == [list(x) for x in b.roi_idx]
     assert [list(x) for x in a.roi_val] == [list(x) for x in b.roi_val]
     assert sum(len(x) for x in a.roi_idx) > 0
+
+
+def _scattered(regions, seed=5):
+    """Made-up regions of random voxels, some of them through several blocks of slices."""
+    draw = np.random.default_rng(seed)
+    return {f"s{n}": [(k, r, c) for k in range(3 + 9 * (n % 4)) for r in range(5) for c in range(4) if draw.random() < 0.5] + [(1, 9, 9)]
+            for n in range(regions)}
+
+
+def test_surface_of_many_regions_brute_force(spark):
+    from tessera.operators.radiomics import shape_surface as SS
+    regions = _scattered(8)
+    voxels = spark.createDataFrame([(s, *v, 1) for s, vs in regions.items() for v in vs], "subject string, k int, r int, c int, level int")
+    sizes = spark.createDataFrame([(s, 0.5, 0.75, 2.0) for s in regions], "subject string, dr double, dc double, dz double")
+    found = SS.surface_features(voxels, sizes)
+    # one call per region or plane would take nearly all of the time in a large cohort
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
+    found = found.toPandas().set_index("subject")
+    for s, vs in regions.items():
+        inside = set(vs)
+        ends = np.array([[2 * x + y for x, y in zip(v, d)] for v in vs for d in NB26 if (min(d) >= 0 or max(d) <= 0)
+                         and tuple(x + y for x, y in zip(v, d)) not in inside])
+        points = ends * [1.0, 0.25, 0.375]
+        apart = np.sqrt(((points[:, None] - points[None]) ** 2).sum(-1))
+        assert found.loc[s, "original_shape_Maximum3DDiameter"] == pytest.approx(apart.max())
+        for axis, name in enumerate(("Slice", "Row", "Column")):
+            shared = ends[:, None, axis] == ends[None, :, axis]
+            assert found.loc[s, f"original_shape_Maximum2DDiameter{name}"] == pytest.approx(apart[shared].max())
+
+
+def test_whole_groups_are_cut_between_groups_only():
+    import pandas as pd
+    from tessera.functions.groups import whole_groups
+    rows = pd.DataFrame({"a": list("xxxxxyyyzzzzzzzzzzw"), "b": range(19)})
+    parts = list(whole_groups((rows.iloc[i:i + 2] for i in range(0, 19, 2)), ["a"], at_least=4))
+    assert pd.concat(parts).b.tolist() == list(range(19)) and len(parts) > 2
+    assert sum(p.a.nunique() for p in parts) == 4
