@@ -315,3 +315,29 @@ def test_whole_groups_are_cut_between_groups_only():
     parts = list(whole_groups((rows.iloc[i:i + 2] for i in range(0, 19, 2)), ["a"], at_least=4))
     assert pd.concat(parts).b.tolist() == list(range(19)) and len(parts) > 2
     assert sum(p.a.nunique() for p in parts) == 4
+
+
+def test_texture_of_many_regions_takes_few_calls(spark):
+    """Zones run on through blocks of slices, and no family calls Python once per region."""
+    regions = _scattered(8)
+    voxels = spark.createDataFrame([(s, *v, 1 + v[2] % 2) for s, vs in regions.items() for v in vs], "subject string, k int, r int, c int, level int")
+    zones = TX.size_zones(spark, voxels)
+    want = Counter()
+    for s, vs in regions.items():
+        left = set(vs)
+        while left:
+            stack, size = [left.pop()], 0
+            level = 1 + stack[0][2] % 2
+            while stack:
+                v, size = stack.pop(), size + 1
+                near = {tuple(x + y for x, y in zip(v, d)) for d in NB26} & left
+                near = {n for n in near if 1 + n[2] % 2 == level}
+                left -= near
+                stack += near
+            want[(s, level, size)] += 1
+    assert {(r.subject, r.i, r.j): r.n for r in zones.collect()} == want
+    seen = TX.neighbour_counts(voxels)
+    for table in (TF.glcm_features(TX.glcm_counts(seen)), TF.glrlm_features(TX.glrlm_runs(voxels), voxels), TF.glszm_features(zones, voxels),
+                  TF.gldm_features(TX.dependence(seen), voxels), TF.ngtdm_features(TX.ngtdm_table(seen))):
+        assert "FlatMapGroupsInPandas" not in table._jdf.queryExecution().optimizedPlan().toString()
+        assert table.count() == len(regions)
