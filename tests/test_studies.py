@@ -75,3 +75,12 @@ def test_run_lengths_round_trip(spark):
             assert sum(r.n) == len(r.mask)
             assert all(a != b for a, b in zip(r.v, r.v[1:]))
     assert [list(r.v) for r in out if r.mask == [0, 0, 1, 1, 0, 2, 2, 2]] == [[0, 1, 0, 2]]
+
+
+def test_run_starts_are_found_once(spark):
+    """Looking for the runs of a frame again for each run makes large masks slow to store."""
+    values, lengths = S.run_lengths(F.col("mask"))
+    masks = spark.createDataFrame([([0, 0, 1, 1, 1, None, 0],), ([],), (None,)], "mask array<int>")
+    plan = masks.select(lengths.alias("n"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sequence(") == 1
+    assert [tuple(r) for r in masks.select(values, lengths).collect()] == [([0, 1, None, 0], [2, 3, 1, 1]), ([], []), (None, None)]
