@@ -141,19 +141,24 @@ class Lattice:
         width = 1 + (-1 - piece > 0x7F) + (-1 - piece > 0x7FF) + (-1 - piece > 0xFFFF)
         cost = np.where(piece >= 0, vocabulary.cost[np.maximum(piece, 0)], _BYTE_COST * width)
         rest = np.zeros(nodes)  # log-mass of all ways from a node to the end of its word
-        order = np.argsort(left[tail] * nodes + tail)
-        tail, step, piece, cost = tail[order], step[order], piece[order], cost[order]
-        edges = np.flatnonzero(np.diff(left[tail], prepend=-1, append=-1))
+        # Stable sorts are quick here: arcs come in few ascending runs, then nearly in order, and most words are short.
+        order = np.argsort(tail, kind="stable")
+        tail, head, piece, cost = tail[order], (tail + step)[order], piece[order], cost[order]
+        ahead = left[tail]
+        order = np.argsort(ahead.astype(np.uint16) if ahead.max(initial=0) < 1 << 16 else ahead, kind="stable")
+        source, target, price = tail[order], head[order], cost[order]
+        edges = np.flatnonzero(np.diff(ahead[order], prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
-            ways = cost[a:b] + rest[tail[a:b] + step[a:b]]
-            opens = np.flatnonzero(np.diff(tail[a:b], prepend=-1))
+            ways = price[a:b] + rest[target[a:b]]
+            opens = np.flatnonzero(np.diff(source[a:b], prepend=-1))
             top = np.maximum.reduceat(ways, opens)
             sizes = np.diff(np.append(opens, b - a))
-            rest[tail[a + opens]] = top + np.log(np.add.reduceat(np.exp(ways - np.repeat(top, sizes)), opens))
-        share = np.exp(cost + rest[tail + step] - rest[tail])
-        order = np.argsort(tail + (1 - np.minimum(share, 1.0)) * 0.999)
-        self.tail, self.share, self.piece = tail[order], share[order], piece[order]
-        self.head = self.tail + step[order]
+            rest[source[a + opens]] = top + np.log(np.add.reduceat(np.exp(ways - np.repeat(top, sizes)), opens))
+        log_share = np.minimum(cost + rest[head] - rest[tail], 0.0)
+        share = np.exp(log_share)
+        order = np.argsort(tail + (1 - share) * 0.999, kind="stable")
+        self.tail, self.head, self.piece = tail[order], head[order], piece[order]
+        self.share, self.log_share = share[order], log_share[order]
         opens = np.flatnonzero(np.diff(self.tail, prepend=-1))
         sizes = np.diff(np.append(opens, len(tail)))
         run = np.cumsum(self.share)
@@ -229,27 +234,30 @@ def _segment(lattice: Lattice, words: np.ndarray, first: np.ndarray, seeds: np.n
         resumed = (place[use] == at_word[owner[use]]) & (at_node[owner[use]] >= 0)
         node[resumed] = at_node[owner[use][resumed]]
         arcs, per_word = _walk(lattice, node, mix(key[owner[use]] ^ mix(place[use].astype(np.uint64))))
-        per_row = np.bincount(np.repeat(owner[use], per_word), minlength=rows)
+        per_row = np.bincount(owner[use], per_word, rows).astype(np.int64)
         begin = np.concatenate([[0], np.cumsum(per_row)])
-        word_of = np.repeat(place[use], per_word)
-        logs = np.log(lattice.share[arcs])
+        logs = lattice.log_share[arcs]
         run = np.concatenate([[0.0], np.cumsum(logs)])
-        mine = np.repeat(np.arange(rows), per_row)
-        sofar = run[:-1] - run[begin[mine]] + base[mine]
         log_p = base + run[begin[1:]] - run[begin[:-1]]
-        # What each passed node didn't take competes for the next samples.
-        others = np.flatnonzero((sofar > _NEGLIGIBLE) & (lattice.share[arcs] < 1 - 1e-12))
-        mass = sofar[others] + np.log1p(-lattice.share[arcs[others]])
-        values = _gumbel_below(mass, bound[mine[others]], mix(key[mine[others]] + others.astype(np.uint64) - begin[mine[others]].astype(np.uint64)) ^ np.uint64(77))
+        # What each passed node didn't take competes for the next samples; a walk's share only falls, so few nodes count.
+        near = np.clip(np.searchsorted(-run, base - run[begin[:-1]] - _NEGLIGIBLE), begin[:-1], begin[1:]) - begin[:-1]
+        mine = np.repeat(np.arange(rows), near)
+        others = np.arange(len(mine)) + np.repeat(begin[:-1] - (np.cumsum(near) - near), near)
+        split = lattice.share[arcs[others]] < 1 - 1e-12
+        mine, others = mine[split], others[split]
+        sofar = run[others] - run[begin[mine]] + base[mine]
+        word_of = place[use][np.searchsorted(np.cumsum(per_word), others, side="right")]
+        mass = sofar + np.log1p(-lattice.share[arcs[others]])
+        values = _gumbel_below(mass, bound[mine], mix(key[mine] + others.astype(np.uint64) - begin[mine].astype(np.uint64)) ^ np.uint64(77))
         full = [np.concatenate([head[r], arcs[begin[r]:begin[r + 1]]]) if len(head[r]) else arcs[begin[r]:begin[r + 1]] for r in active]
         yield active, full, log_p[active], bound[active], None
         # Later samples and the bound on them need no more than the best few of each walk.
-        cuts = np.searchsorted(mine[others], np.arange(rows + 1))
+        cuts = np.searchsorted(mine, np.arange(rows + 1))
         going = []
         for path, r in zip(full, active):
             for i in cuts[r] + np.argsort(-values[cuts[r]:cuts[r + 1]], kind="stable")[:samples - sample]:
                 step = others[i]
-                pool[r].append((values[i], path, int(step - begin[r]) + len(head[r]), int(word_of[step]), sofar[step], (int(arcs[step]),)))
+                pool[r].append((values[i], path, int(step - begin[r]) + len(head[r]), int(word_of[i]), sofar[i], (int(arcs[step]),)))
             if not pool[r]:
                 bound[r] = -np.inf
                 continue

@@ -233,6 +233,18 @@ def test_segmentations_are_distinct_and_exact(docs, empty):
     assert pieces.sample_segmentations(empty, ["doc_id"], path).count() == 0
 
 
+def test_lattice_arcs_are_sorted_with_their_log_shares():
+    """A made-up long word and a short one; sampling adds up the stored logarithms instead of taking them anew."""
+    import os
+    vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    points, lengths, _, _ = pieces._words(np.frombuffer(b"segmentations" * 6000 + b" of", dtype=np.uint8), np.array([0, 78003]))
+    lattice = pieces.Lattice(points, lengths, vocabulary, [pieces.Index(k) for k in vocabulary.begins])
+    step = np.diff(lattice.tail)
+    assert np.all(step >= 0) and np.all(np.diff(lattice.share)[step == 0] <= 1e-9)
+    assert np.allclose(np.exp(lattice.log_share), lattice.share) and lattice.log_share.max() <= 0
+    assert np.allclose(np.bincount(lattice.tail, lattice.share)[np.unique(lattice.tail)], 1)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in draw.normal(size=(300, 6))]
