@@ -280,6 +280,36 @@ def test_roi_slices_shuffle_path_matches_broadcast(spark, sf001, monkeypatch):
     assert sum(len(x) for x in a.roi_idx) > 0
 
 
+def test_volumes_are_assembled_once_when_written(spark, tmp_path):
+    """Made-up slices; a range partitioning would compute every row once more to find its bounds."""
+    from tessera.operators import studies as S
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf
+    rows = spark.range(60).selectExpr("concat('S', id % 3) subject", "cast(id as int) k").mapInPandas(count, "subject string, k int")
+    S.write_volumes(rows, str(tmp_path / "volumes"))
+    assert seen.value == 60 and spark.read.parquet(str(tmp_path / "volumes")).count() == 60
+
+
+def test_many_slices_need_no_mask_runs(spark, monkeypatch):
+    """Two made-up slices, more than may be broadcast here: their masks are joined as they are."""
+    from tessera.operators import studies as S
+
+    def refuse(frame):
+        raise AssertionError("runs are only of use for a broadcast")
+    monkeypatch.setattr(S, "MAX_BROADCAST_SLICES", 1)
+    monkeypatch.setattr(S, "run_lengths", refuse)
+    slices = spark.createDataFrame([("S", "T", k, f"i{k}", f"ct{k}", 1.0 * k, "seg", 1.0, 1.0, 1.0) for k in range(2)],
+                                   "subject string, study_uid string, k int, sop_uid string, path string, z double, seg_path string, dr double, dc double, dz double")
+    frames = spark.createDataFrame([("seg", k, [k, 1]) for k in range(2)], "path string, k int, mask array<int>")
+    pixels = spark.createDataFrame([(f"ct{k}", [7, k]) for k in range(2)], "path string, pixels array<int>")
+    found = S.assemble_volumes(slices, pixels, frames).orderBy("k").collect()
+    assert [(r.pixels, r.mask) for r in found] == [([7, 0], [0, 1]), ([7, 1], [1, 1])]
+
+
 def _scattered(regions, seed=5):
     """Made-up regions of random voxels, some of them through several blocks of slices."""
     draw = np.random.default_rng(seed)
