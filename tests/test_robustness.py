@@ -88,6 +88,19 @@ def test_texture_tables_join_neighbours_once(spark):
         assert plan.count("Join ") == 1
 
 
+def test_pairs_and_counts_give_the_same_textures(spark):
+    from tessera.operators.radiomics import texture
+    places = [(k, r, c) for k in range(3) for r in range(4) for c in range(4) if (k + 2 * r + c) % 5] + [(9, 9, 9)]
+    voxels = spark.createDataFrame([("S", k, r, c, 1 + (k * r + c) % 3) for k, r, c in places], "subject string, k int, r int, c int, level int")
+    pairs, counts = texture.neighbour_pairs(voxels), texture.neighbour_counts(voxels)
+    for one, other in ((texture.glcm_counts(pairs), texture.glcm_counts(counts)),
+                       (texture.dependence(voxels, pairs), texture.dependence(counts)),
+                       (texture.ngtdm_table(voxels, pairs), texture.ngtdm_table(counts))):
+        rows, wanted = (sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in t.select(*other.columns).collect())
+                        for t in (one, other))
+        assert rows == wanted and rows
+
+
 def test_ingest_reports_a_truncated_subject_and_keeps_the_others(spark, sf0001):
     ok = sorted(r.subject for r in imaging.imaging_outcomes(spark, sf0001).where("status = 'ok'").collect())
     folder = tempfile.mkdtemp(prefix="truncated-")
